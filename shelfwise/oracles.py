@@ -1,0 +1,16 @@
+"""Reference SQL for the queries whose result DuckDB can state exactly.
+
+Each constant is plain SQL over the input tables registered as views under
+their own names (``inventory_feed``, ``feed_lines``, ``feed_files``); the
+tests compare each query's result with its SQL.  Queries whose results
+depend on Spark's decimal rounding rules are checked against hand-computed
+rows instead.
+"""
+
+from __future__ import annotations
+
+RAW_ROW_COUNT_SQL = "SELECT count(*) AS total_rows_loaded FROM inventory_feed"
+
+ORACLE_SQL: dict[str, str] = {
+    "raw_row_count": RAW_ROW_COUNT_SQL,
+}

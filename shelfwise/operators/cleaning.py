@@ -39,6 +39,14 @@ CLEAN_COLUMNS = [
     "inventory_status",
 ]
 
+CENTS_METRIC_TYPES = {
+    "revenue": T.DecimalType(38, 2),
+    "sell_through_rate": T.DecimalType(17, 2),
+    "days_of_supply": T.DecimalType(14, 1),
+    "actual_vs_forecast_pct": T.DecimalType(18, 2),
+    "price_vs_competitor": T.DecimalType(11, 2),
+}
+
 # Rejection reasons, in the order the quality rules are checked.
 REJECT_NULL_DATE = "null date"
 REJECT_NULL_SOLD = "null units sold"
@@ -91,7 +99,7 @@ def clean_inventory(feed: DataFrame, cents: bool = False, period_days: int = con
             _cents_ratio(sold_cents - fc_cents, F.nullif(fc_cents, F.lit(0)), 11) * F.lit(100), 2
         )
 
-    return feed.where(keep_predicate(cents)).select(
+    out = feed.where(keep_predicate(cents)).select(
         F.col("Date").cast("date").alias("sale_date"),
         trim_spaces(F.col("Store_ID")).alias("store_id"),
         trim_spaces(F.col("Product_ID")).alias("product_id"),
@@ -114,6 +122,16 @@ def clean_inventory(feed: DataFrame, cents: bool = False, period_days: int = con
         m.price_vs_competitor(price, comp, cents).alias("price_vs_competitor"),
         m.inventory_status(sold, inv, rate).alias("inventory_status"),
     )
+    if cents:
+        # Pin the metric types of the cents variant to those of the whole-unit
+        # table, widened where cents need it (revenue and the price gap).
+        out = out.select(
+            *[
+                F.col(c).cast(CENTS_METRIC_TYPES[c]).alias(c) if c in CENTS_METRIC_TYPES else F.col(c)
+                for c in CLEAN_COLUMNS
+            ]
+        )
+    return out
 
 
 def reject_reason() -> Column:

@@ -78,49 +78,67 @@ def clean_inventory(feed: DataFrame, cents: bool = False, period_days: int = con
     Keeps rows passing ``keep_predicate``; repeats stay.  IDs, weather and
     season are space-trimmed; category and region are trimmed and
     title-cased; forecast and prices become ``DECIMAL(10,2)``.  Metrics use
-    the raw values rounded to whole numbers (to cents with ``cents=True``)."""
-    sold, inv = F.col("Units_Sold"), F.col("Inventory_Level")
-    price, disc = F.col("Price"), F.col("Discount")
-    fc, comp = F.col("Demand_Forecast"), F.col("Competitor_Pricing")
-    dec2 = T.DecimalType(10, 2)
-
-    if not cents:
-        rate = m.sell_through_rate(sold, inv)
-        dos = m.days_of_supply(inv, sold, period_days=period_days)
-        var = m.forecast_variance(sold, fc)
-    else:
-        # Units are whole numbers, so whole-number operands are exact here and
-        # keep the quotient scales at 12 (sell-through) and 11 places.
-        rate = m.sell_through_rate(sold, inv)
-        dos = m.days_of_supply(inv, sold, period_days=period_days)
-        fc_cents = (m.whole(fc, True) * F.lit(100)).cast(T.DecimalType(12, 0))
-        sold_cents = (m.whole(sold) * F.lit(100)).cast(T.DecimalType(12, 0))
-        var = F.round(
-            _cents_ratio(sold_cents - fc_cents, F.nullif(fc_cents, F.lit(0)), 11) * F.lit(100), 2
-        )
+    the raw values rounded to whole numbers (to cents with ``cents=True``).
 
-    out = feed.where(keep_predicate(cents)).select(
+    The work is staged: operands are rounded once, metrics are computed from
+    those, and the status reads the finished sell-through, so each generated
+    expression stays small and nothing is evaluated twice."""
+    dec2 = T.DecimalType(10, 2)
+    standardised = feed.where(keep_predicate(cents)).select(
         F.col("Date").cast("date").alias("sale_date"),
         trim_spaces(F.col("Store_ID")).alias("store_id"),
         trim_spaces(F.col("Product_ID")).alias("product_id"),
         title_case(F.col("Category")).alias("category"),
         title_case(F.col("Region")).alias("region"),
-        inv.cast("int").alias("inventory_level"),
-        sold.cast("int").alias("units_sold"),
+        F.col("Inventory_Level").cast("int").alias("inventory_level"),
+        F.col("Units_Sold").cast("int").alias("units_sold"),
         F.col("Units_Ordered").cast("int").alias("units_ordered"),
-        fc.cast(dec2).alias("demand_forecast"),
-        price.cast(dec2).alias("price"),
-        disc.cast("int").alias("discount"),
+        F.col("Demand_Forecast").cast(dec2).alias("demand_forecast"),
+        F.col("Price").cast(dec2).alias("price"),
+        F.col("Discount").cast("int").alias("discount"),
         trim_spaces(F.col("Weather_Condition")).alias("weather_condition"),
         F.col("Holiday_Promotion").cast("int").alias("is_promotion"),
-        comp.cast(dec2).alias("competitor_price"),
+        F.col("Competitor_Pricing").cast(dec2).alias("competitor_price"),
         trim_spaces(F.col("Seasonality")).alias("seasonality"),
-        m.revenue(sold, price, disc, cents).alias("revenue"),
+        # Rounded operands of the metrics (whole units, or cents).
+        m.whole(F.col("Units_Sold")).alias("_sold"),
+        m.whole(F.col("Inventory_Level")).alias("_inv"),
+        m.whole(F.col("Price"), cents).alias("_price"),
+        m.whole(F.col("Discount"), cents).alias("_disc"),
+        m.whole(F.col("Demand_Forecast"), cents).alias("_fc"),
+        m.whole(F.col("Competitor_Pricing"), cents).alias("_comp"),
+    )
+    sold, inv = F.col("_sold"), F.col("_inv")
+    price, disc, fc, comp = F.col("_price"), F.col("_disc"), F.col("_fc"), F.col("_comp")
+    # Units are whole numbers, so their whole-number operands are exact in both
+    # variants and hold the quotient scales at 12 (sell-through) and 11 places.
+    rate = F.round(sold / F.nullif(sold + inv, F.lit(0)) * F.lit(100), 2)
+    dos = F.when(F.col("units_sold") == 0, F.lit(None)).otherwise(F.round(inv / sold * F.lit(period_days), 1))
+    if not cents:
+        var = F.round((sold - fc) / F.nullif(fc, F.lit(0)) * F.lit(100), 2)
+    else:
+        fc_cents = (fc * F.lit(100)).cast(T.DecimalType(12, 0))
+        sold_cents = (sold * F.lit(100)).cast(T.DecimalType(12, 0))
+        var = F.round(_cents_ratio(sold_cents - fc_cents, F.nullif(fc_cents, F.lit(0)), 11) * F.lit(100), 2)
+    base = [c for c in CLEAN_COLUMNS[:15]]
+    metrics = standardised.select(
+        *base,
+        F.round(sold * price * (F.lit(1) - disc / F.lit(100)), 2).alias("revenue"),
         rate.alias("sell_through_rate"),
         dos.alias("days_of_supply"),
         var.alias("actual_vs_forecast_pct"),
-        m.price_vs_competitor(price, comp, cents).alias("price_vs_competitor"),
-        m.inventory_status(sold, inv, rate).alias("inventory_status"),
+        F.round(price - comp, 2).alias("price_vs_competitor"),
+    )
+    out = metrics.select(
+        *base,
+        "revenue",
+        "sell_through_rate",
+        "days_of_supply",
+        "actual_vs_forecast_pct",
+        "price_vs_competitor",
+        m.inventory_status(F.col("units_sold"), F.col("inventory_level"), F.col("sell_through_rate")).alias(
+            "inventory_status"
+        ),
     )
     if cents:
         # Pin the metric types of the cents variant to those of the whole-unit

@@ -186,3 +186,16 @@ def dimension_spelling_audit(feed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("dimension", "raw_value", title_case(F.col("raw_value")).alias("clean_value"), "rows")
     )
+
+
+# Reference SQL (DuckDB dialect) for the rejected rows, over ``inventory_feed``.
+CLEAN_REJECTS_SQL = """
+SELECT *,
+  CASE WHEN Date IS NULL THEN 'null date'
+       WHEN Units_Sold IS NULL THEN 'null units sold'
+       WHEN Inventory_Level IS NULL THEN 'null inventory'
+       WHEN Price IS NULL THEN 'null price'
+       ELSE 'price rounds to zero or below' END AS reason
+FROM inventory_feed
+WHERE Date IS NULL OR Units_Sold IS NULL OR Inventory_Level IS NULL OR Price IS NULL OR Price < 0.5
+"""

@@ -204,3 +204,49 @@ def category_summary(trend: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("total_revenue").desc())
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw feed registered as ``inventory_feed``.
+
+RAW_ROW_COUNT_SQL = "SELECT count(*) AS total_rows_loaded FROM inventory_feed"
+
+RAW_PROFILE_SQL = """
+SELECT
+  count(*) AS total_records,
+  count(DISTINCT Store_ID) AS unique_stores,
+  count(DISTINCT Product_ID) AS unique_products,
+  count(DISTINCT Category) AS unique_categories,
+  count(DISTINCT Region) AS unique_regions,
+  min(Date) AS earliest_date,
+  max(Date) AS latest_date,
+  CAST(count(*) - count(Units_Sold) AS BIGINT) AS null_units_sold,
+  CAST(count(*) - count(Inventory_Level) AS BIGINT) AS null_inventory,
+  CAST(count(*) - count(Price) AS BIGINT) AS null_price,
+  CAST(count(*) - count(Demand_Forecast) AS BIGINT) AS null_forecast,
+  min(Units_Sold) AS min_units_sold,
+  max(Units_Sold) AS max_units_sold,
+  avg(CAST(Units_Sold AS DOUBLE)) AS avg_units_sold,
+  min(Inventory_Level) AS min_inventory,
+  max(Inventory_Level) AS max_inventory,
+  min(Price) AS min_price,
+  max(Price) AS max_price
+FROM inventory_feed
+"""
+
+REGION_BREAKDOWN_SQL = """
+SELECT Region,
+       count(DISTINCT Store_ID) AS stores_in_region,
+       count(DISTINCT Category) AS categories,
+       count(*) AS total_records
+FROM inventory_feed
+GROUP BY Region
+ORDER BY total_records DESC
+"""
+
+# A price rounds (half away from zero) above zero exactly when it is at least 0.50.
+LAYER_ROW_COUNTS_SQL = """
+SELECT 'bronze' AS layer, count(*) AS row_count FROM inventory_feed
+UNION ALL
+SELECT 'silver' AS layer, count(*) AS row_count FROM inventory_feed
+WHERE Units_Sold IS NOT NULL AND Inventory_Level IS NOT NULL AND Date IS NOT NULL AND Price >= 0.5
+"""

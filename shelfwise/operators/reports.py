@@ -22,6 +22,7 @@ from shelfwise.functions.dates import month_start, week_start
 from shelfwise.functions.labels import severity
 from shelfwise.operators.kpis import EXCEPTION_KEYS, STORE_KPI_COLUMNS, inventory_exceptions
 from shelfwise.operators.quality import dec_mean
+from shelfwise.sources.tables import checkpoint_root
 
 _EXACT = T.DecimalType(24, 2)
 
@@ -347,9 +348,16 @@ def reallocation_candidates(exc_with_means: DataFrame, min_receiver_sell_through
         F.col("region").asc_nulls_first(),
         F.col("category").asc_nulls_first(),
     ]
+    # Donors and receivers both read the exception groups; the groups (one row
+    # per store-product, far fewer than the rows) are checkpointed to the shared
+    # checkpoint folder so the cleaned rows are aggregated once, not per branch.
+    checkpoint_root(exc_with_means.sparkSession)
+    groups = exc_with_means.select(
+        *EXCEPTION_KEYS, "exception_flag", "_mean_rate", "allocation_priority_score", "avg_sell_through"
+    ).checkpoint()
     # One hash partitioning on (product, season) serves both windows and the
     # pivot below, so receivers are shuffled once.
-    receivers = exc_with_means.where(
+    receivers = groups.where(
         (F.col("_mean_rate") >= F.lit(min_receiver_sell_through))
         & F.col("product_id").isNotNull()
         & F.col("seasonality").isNotNull()
@@ -370,7 +378,7 @@ def reallocation_candidates(exc_with_means: DataFrame, min_receiver_sell_through
         F.first(F.when(F.col("_store_rank") == 1, cand), ignorenulls=True).alias("r1"),
         F.first(F.when(F.col("_store_rank") == 2, cand), ignorenulls=True).alias("r2"),
     )
-    donors = exc_with_means.where(
+    donors = groups.where(
         F.col("exception_flag").isin(config.OVERSTOCK_RISK, config.SLOW_MOVING) & F.col("store_id").isNotNull()
     ).select(*EXCEPTION_KEYS, "exception_flag")
     chosen = F.when(F.col("r1.store_id") != F.col("store_id"), F.col("r1")).otherwise(F.col("r2"))

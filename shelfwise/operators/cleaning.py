@@ -83,8 +83,14 @@ def clean_inventory(feed: DataFrame, cents: bool = False, period_days: int = con
     The work is staged: operands are rounded once, metrics are computed from
     those, and the status reads the finished sell-through, so each generated
     expression stays small and nothing is evaluated twice."""
+    return add_metrics(standardise(feed, cents), cents, period_days)
+
+
+def standardise(feed: DataFrame, cents: bool = False) -> DataFrame:
+    """The filter and column standardisation of the cleaning, plus the rounded
+    metric operands (``_sold``, ``_inv``, ``_price``, ``_disc``, ``_fc``, ``_comp``)."""
     dec2 = T.DecimalType(10, 2)
-    standardised = feed.where(keep_predicate(cents)).select(
+    return feed.where(keep_predicate(cents)).select(
         F.col("Date").cast("date").alias("sale_date"),
         trim_spaces(F.col("Store_ID")).alias("store_id"),
         trim_spaces(F.col("Product_ID")).alias("product_id"),
@@ -108,6 +114,10 @@ def clean_inventory(feed: DataFrame, cents: bool = False, period_days: int = con
         m.whole(F.col("Demand_Forecast"), cents).alias("_fc"),
         m.whole(F.col("Competitor_Pricing"), cents).alias("_comp"),
     )
+
+
+def add_metrics(standardised: DataFrame, cents: bool = False, period_days: int = config.PERIOD_DAYS) -> DataFrame:
+    """Add the six row metrics to the output of ``standardise``."""
     sold, inv = F.col("_sold"), F.col("_inv")
     price, disc, fc, comp = F.col("_price"), F.col("_disc"), F.col("_fc"), F.col("_comp")
     # Units are whole numbers, so their whole-number operands are exact in both

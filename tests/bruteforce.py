@@ -29,8 +29,8 @@ def dec(x) -> Decimal | None:
     return Decimal(repr(x)) if isinstance(x, float) else Decimal(int(x))
 
 
-def d(x) -> Decimal | None:
-    return q(dec(x), 0)
+def d(x, cents: bool = False) -> Decimal | None:
+    return q(dec(x), 2 if cents else 0)
 
 
 def _none(x):
@@ -54,16 +54,17 @@ def title(s):
     return "".join(out)
 
 
-def clean_row(r: dict) -> dict | None:
+def clean_row(r: dict, cents: bool = False) -> dict | None:
     sold, inv, date, price = (_none(r[k]) for k in ("Units_Sold", "Inventory_Level", "Date", "Price"))
-    if sold is None or inv is None or date is None or price is None or d(price) <= 0:
+    if sold is None or inv is None or date is None or price is None or d(price, cents) <= 0:
         return None
     fc, disc, comp = (_none(r[k]) for k in ("Demand_Forecast", "Discount", "Competitor_Pricing"))
     ds, di = d(sold), d(inv)
-    revenue = None if disc is None else q(ds * d(price) * (1 - d(disc) / 100), 2)
+    revenue = None if disc is None else q(ds * d(price, cents) * (1 - d(disc) / 100), 2)
     rate = None if ds + di == 0 else q(q(ds / (ds + di), 12) * 100, 2)
     days = None if sold == 0 else q(q(di / ds, 11) * 7, 1)
-    var = None if fc is None or d(fc) == 0 else q(q((ds - d(fc)) / d(fc), 11) * 100, 2)
+    f = d(fc, cents)
+    var = None if fc is None or f == 0 else q(q((ds - f) / f, 11) * 100, 2)
     if inv == 0:
         status = "Stockout"
     elif sold == 0 and inv > 50:
@@ -93,15 +94,15 @@ def clean_row(r: dict) -> dict | None:
         "sell_through_rate": rate,
         "days_of_supply": days,
         "actual_vs_forecast_pct": var,
-        "price_vs_competitor": None if comp is None else d(price) - d(comp),
+        "price_vs_competitor": None if comp is None else d(price, cents) - d(comp, cents),
         "inventory_status": status,
     }
 
 
-def clean(feed: pd.DataFrame) -> list[dict]:
+def clean(feed: pd.DataFrame, cents: bool = False) -> list[dict]:
     out = []
     for r in feed.to_dict("records"):
-        c = clean_row(r)
+        c = clean_row(r, cents)
         if c is not None:
             out.append(c)
     return out

@@ -18,7 +18,7 @@ from shelfwise.operators import approx, cleaning, deliveries, forecasting, kpis,
 from shelfwise.plans import refresh
 from shelfwise.sources import landing
 from shelfwise.sources.feed import read_feed, read_table
-from shelfwise.sources.tables import CLEAN, RAW, Lake
+from shelfwise.sources.tables import CLEAN, RAW, Lake, checkpoint_root
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,9 @@ def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "feed_lines")
     headers = landing.file_headers(lines)
     lake.publish(headers.where(~F.col("header_ok")).select("source_file", "problem"), RAW, "rejected_files")
-    parsed = landing.parse_lines(lines, headers)
+    # Both outputs read the parsed lines; a reliable checkpoint parses them once.
+    checkpoint_root(spark)
+    parsed = landing.parse_lines(lines, headers).checkpoint()
     lake.publish(
         parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason"), RAW, "quarantined_lines"
     )

@@ -265,6 +265,10 @@ def category_week_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_week_heatmap(_clean(spark, data_dir))
 
 
+def category_week_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_week_matrix(_clean(spark, data_dir))
+
+
 def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.promo_lift(_trends(spark, data_dir))
 

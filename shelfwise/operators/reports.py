@@ -503,3 +503,21 @@ def forecast_accuracy_by_store_month(clean: DataFrame) -> DataFrame:
     return agg.withColumn("wape_pct", pct_of(F.col("abs_error"), F.col("units_sold"))).withColumn(
         "bias_pct", pct_change(F.col("units_sold"), F.col("forecast"))
     )
+
+
+def category_week_matrix(clean: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
+    """Wide form of the sell-through heatmap: one row per week, one column per category.
+
+    Pass ``categories`` to fix the columns; otherwise the distinct categories
+    (a short list of labels) are read first, which keeps the pivot to a single
+    aggregation with known output columns."""
+    cells = clean.where(F.col("category").isNotNull()).select(
+        week_start(F.col("sale_date")).alias("sales_week"), "category", "sell_through_rate"
+    )
+    if categories is None:
+        categories = sorted(r["category"] for r in cells.select("category").distinct().collect())
+    return (
+        cells.groupBy("sales_week")
+        .pivot("category", list(categories))
+        .agg(F.round(F.avg("sell_through_rate"), 2).cast("double"))
+    )

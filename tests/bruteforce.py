@@ -87,6 +87,7 @@ def clean_row(r: dict, cents: bool = False) -> dict | None:
         "units_ordered": None if _none(r["Units_Ordered"]) is None else int(r["Units_Ordered"]),
         "demand_forecast": q(dec(fc), 2),
         "price": q(dec(price), 2),
+        "discount": None if disc is None else int(disc),
         "is_promotion": None if _none(r["Holiday_Promotion"]) is None else int(r["Holiday_Promotion"]),
         "competitor_price": q(dec(comp), 2),
         "seasonality": strip(r["Seasonality"]),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shelfwise import config
 from shelfwise.operators import approx, cleaning, deliveries, forecasting, kpis, quality, reports
 from shelfwise.plans import refresh
 from shelfwise.sources import landing

@@ -17,10 +17,6 @@ def loaded(request, spark, small_dir, odd_dir):
     return clean_inventory(feed), expected_rows
 
 
-def _norm(v):
-    return v
-
-
 def test_clean_rows_match_exactly(loaded):
     clean, expected = loaded
     compared = [c for c in CLEAN_COLUMNS if c not in ("weather_condition", "discount")]

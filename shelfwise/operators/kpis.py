@@ -206,11 +206,7 @@ def category_trends(clean: DataFrame) -> DataFrame:
         _promo_sum("units_sold", 1).alias("promo_units"),
         _promo_sum("units_sold", 0).alias("non_promo_units"),
     )
-    w = Window.partitionBy("category").orderBy(
-        F.col("sales_week").asc_nulls_first(),
-        F.col("region").asc_nulls_first(),
-        F.col("seasonality").asc_nulls_first(),
-    )
+    w = _trend_window()
     fc = F.col("weekly_demand_forecast")
     return weekly.select(
         *TREND_KEYS,
@@ -231,3 +227,70 @@ def category_trends(clean: DataFrame) -> DataFrame:
         .cast("double")
         .alias("actual_vs_forecast_pct"),
     )
+
+
+# ---------------------------------------------------------------- reusable group measures
+
+
+def status_counts(clean: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group: rows with status Stockout, Overstock Risk and Dead Stock.
+
+    Low Stock is not counted, as in the scorecard."""
+    s = F.col("inventory_status")
+    return clean.groupBy(*by).agg(
+        status_count(s, config.STOCKOUT).alias("stockout_count"),
+        status_count(s, config.OVERSTOCK_RISK).alias("overstock_count"),
+        status_count(s, config.DEAD_STOCK).alias("dead_stock_count"),
+    )
+
+
+def promo_split(clean: DataFrame, by: list[str], measure: str = "revenue") -> DataFrame:
+    """Per ``by`` group: ``measure`` summed separately for promotion flag 1 and 0.
+
+    Rows whose flag is NULL or anything else fall in neither sum."""
+    return clean.groupBy(*by).agg(
+        _promo_sum(measure, 1).alias(f"promo_{measure}"),
+        _promo_sum(measure, 0).alias(f"non_promo_{measure}"),
+    )
+
+
+def competitive_pricing(clean: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group: mean own price, competitor price and per-row gap, 2 places (cents kept)."""
+    return clean.groupBy(*by).agg(
+        avg_round("price", 2).alias("avg_our_price"),
+        avg_round("competitor_price", 2).alias("avg_competitor_price"),
+        avg_round(F.col("price") - F.col("competitor_price"), 2).alias("avg_price_gap"),
+    )
+
+
+def group_forecast_variance(clean: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group: (sum sold - sum forecast) / sum forecast x 100, 2 places; NULL
+    when the forecast sum is 0 or NULL (a NULL forecast drops out of its sum only)."""
+    agg = clean.groupBy(*by).agg(
+        F.sum("units_sold").alias("units_sold"), F.sum("demand_forecast").alias("demand_forecast")
+    )
+    fc = F.col("demand_forecast")
+    return agg.withColumn(
+        "forecast_variance_pct",
+        F.round((F.col("units_sold") - fc) / F.nullif(fc, F.lit(0)) * F.lit(100), 2).cast("double"),
+    )
+
+
+def _trend_window() -> Window:
+    return Window.partitionBy("category").orderBy(
+        F.col("sales_week").asc_nulls_first(),
+        F.col("region").asc_nulls_first(),
+        F.col("seasonality").asc_nulls_first(),
+    )
+
+
+def with_cumulative_revenue(weekly: DataFrame) -> DataFrame:
+    """Running ``weekly_revenue`` per category over its weekly rows, never reset."""
+    frame = _trend_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weekly.withColumn("cumulative_revenue", F.sum("weekly_revenue").over(frame))
+
+
+def with_wow_growth(weekly: DataFrame) -> DataFrame:
+    """Week-over-week revenue growth per category against the previous weekly row."""
+    prev = F.lag("weekly_revenue").over(_trend_window())
+    return weekly.withColumn("wow_revenue_growth_pct", growth_pct(F.col("weekly_revenue"), prev))

@@ -9,9 +9,10 @@ return the published table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfwise.operators import approx, cleaning, deliveries, forecasting, kpis, quality, reports
 from shelfwise.plans import refresh
@@ -109,16 +110,18 @@ def landing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def restated_rows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed into the keyed raw table ``bronze.raw_inventory_latest``:
-    per (Date, Store_ID, Product_ID) only the latest delivery's rows survive."""
-    lake = Lake(spark)
-    incoming = read_feed(spark, data_dir).select(*deliveries.ALL_COLUMNS)
-    try:
-        current = lake.scan(RAW, "raw_inventory_latest").select(*deliveries.ALL_COLUMNS)
-        incoming = current.unionByName(incoming)
-    except AnalysisException:
-        pass
-    return lake.publish(deliveries.latest_per_key(incoming), RAW, "raw_inventory_latest")
+    """Upsert the feed into the keyed raw table of its source folder
+    (``bronze.raw_inventory_latest_<source>``): per (Date, Store_ID, Product_ID)
+    only the latest delivery's rows survive.  Running it again on the same
+    folder, or after more deliveries, gives the same table as one run over
+    everything delivered."""
+    return deliveries.upsert_latest(Lake(spark), read_feed(spark, data_dir), _keyed_table_name(data_dir))
+
+
+def _keyed_table_name(data_dir: str) -> str:
+    """Name of the keyed raw table holding the latest rows of one source folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"raw_inventory_latest_{digest}"
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,10 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.resent_files(read_feed(spark, data_dir))
 
 
+def resent_file_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.resent_file_containment(read_feed(spark, data_dir))
+
+
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_rows(read_feed(spark, data_dir))
 

@@ -209,3 +209,27 @@ SELECT *,
 FROM inventory_feed
 WHERE Date IS NULL OR Units_Sold IS NULL OR Inventory_Level IS NULL OR Price IS NULL OR Price < 0.5
 """
+
+
+# Title-casing as the cleaning does it (trim spaces, lower-case, then upper-case
+# the first letter of each space-separated word), written for DuckDB.
+def title_case_sql(column: str) -> str:
+    """DuckDB expression title-casing ``column`` the way ``title_case`` does."""
+    return (
+        f"array_to_string(list_transform(string_split(lower(trim({column}, ' ')), ' '), "
+        f"lambda w: upper(w[1:1]) || w[2:]), ' ')"
+    )
+
+
+DIMENSION_SPELLING_AUDIT_SQL = f"""
+SELECT dimension, raw_value, {title_case_sql('raw_value')} AS clean_value, count(*) AS rows
+FROM (
+  SELECT 'category' AS dimension, Category AS raw_value FROM inventory_feed
+  UNION ALL
+  SELECT 'region' AS dimension, Region AS raw_value FROM inventory_feed
+)
+GROUP BY dimension, raw_value
+"""
+
+# Rows kept by the cleaning: a price rounds above zero exactly when it is at least 0.50.
+CLEAN_FILTER_SQL = "Units_Sold IS NOT NULL AND Inventory_Level IS NOT NULL AND Date IS NOT NULL AND Price >= 0.5"

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from shelfwise import config
 from shelfwise.functions.dates import month_start, week_start
 from shelfwise.functions.labels import severity
+from shelfwise.operators.cleaning import CLEAN_FILTER_SQL, title_case_sql
 from shelfwise.operators.kpis import EXCEPTION_KEYS, STORE_KPI_COLUMNS, inventory_exceptions
 from shelfwise.operators.quality import dec_mean
 from shelfwise.sources.tables import checkpoint_root
@@ -521,3 +522,34 @@ def category_week_matrix(clean: DataFrame, categories: Sequence[str] | None = No
         .pivot("category", list(categories))
         .agg(F.round(F.avg("sell_through_rate"), 2).cast("double"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw feed registered as ``inventory_feed``.
+
+STORE_REGION_CHANGES_SQL = f"""
+WITH clean AS (
+  SELECT trim(Store_ID, ' ') AS store_id, {title_case_sql('Region')} AS region, Date AS sale_date
+  FROM inventory_feed WHERE {CLEAN_FILTER_SQL}
+), per AS (
+  SELECT store_id, region, count(*) AS rows, min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
+  FROM clean WHERE store_id IS NOT NULL AND region IS NOT NULL
+  GROUP BY store_id, region
+)
+SELECT * FROM per
+WHERE store_id IN (SELECT store_id FROM per GROUP BY store_id HAVING count(*) >= 2)
+"""
+
+WEIGHTED_SELL_THROUGH_SQL = f"""
+WITH agg AS (
+  SELECT {title_case_sql('Region')} AS region,
+         CAST(date_trunc('month', Date) AS DATE) AS sales_month,
+         CAST(sum(Units_Sold) AS BIGINT) AS units_sold_total,
+         CAST(sum(Inventory_Level) AS BIGINT) AS inventory_total
+  FROM inventory_feed WHERE {CLEAN_FILTER_SQL}
+  GROUP BY ALL
+)
+SELECT region, sales_month, units_sold_total, inventory_total,
+       CAST(units_sold_total AS DOUBLE) / CAST(nullif(units_sold_total + inventory_total, 0) AS DOUBLE) * 100.0
+         AS sell_through_rate
+FROM agg
+"""

@@ -52,3 +52,19 @@ def top_products_by_units(clean: DataFrame, k: int = 20) -> DataFrame:
         .limit(k)
         .select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product_id", "units_est")
     )
+
+
+# Reference SQL (DuckDB dialect) for the exact totals behind the top-products list.
+TOP_PRODUCTS_BY_UNITS_SQL = """
+WITH totals AS (
+  SELECT trim(Product_ID, ' ') AS product_id, CAST(sum(Units_Sold) AS BIGINT) AS units_est
+  FROM inventory_feed
+  WHERE Units_Sold IS NOT NULL AND Inventory_Level IS NOT NULL AND Date IS NOT NULL AND Price >= 0.5
+    AND Product_ID IS NOT NULL
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY units_est DESC, product_id) AS INTEGER) AS rank, product_id, units_est
+FROM totals
+ORDER BY units_est DESC, product_id
+LIMIT 20
+"""

@@ -250,3 +250,29 @@ UNION ALL
 SELECT 'silver' AS layer, count(*) AS row_count FROM inventory_feed
 WHERE Units_Sold IS NOT NULL AND Inventory_Level IS NOT NULL AND Date IS NOT NULL AND Price >= 0.5
 """
+
+# Row status in integers: for rows that reach the sell-through rule (inventory >= 10,
+# so sold + inventory > 0), the rounded rate is below 25 exactly when
+# sold / (sold + inventory) < 0.2499499999995, i.e. sold * 10^13 < 2499499999995 * (sold + inventory).
+# The share is count * 100 / total rounded half away from zero to 1 place.
+STATUS_DISTRIBUTION_SQL = """
+WITH clean AS (
+  SELECT CAST(Units_Sold AS HUGEINT) AS s, CAST(Inventory_Level AS HUGEINT) AS i
+  FROM inventory_feed
+  WHERE Units_Sold IS NOT NULL AND Inventory_Level IS NOT NULL AND Date IS NOT NULL AND Price >= 0.5
+), status AS (
+  SELECT CASE WHEN i = 0 THEN 'Stockout'
+              WHEN s = 0 AND i > 50 THEN 'Dead Stock'
+              WHEN i < 10 THEN 'Low Stock'
+              WHEN s * 10000000000000 < 2499499999995 * (s + i) THEN 'Overstock Risk'
+              ELSE 'Healthy' END AS inventory_status
+  FROM clean
+), counts AS (
+  SELECT inventory_status, count(*) AS record_count FROM status GROUP BY inventory_status
+)
+SELECT inventory_status, record_count,
+       CAST((2 * record_count * 1000 + sum(record_count) OVER ()) // (2 * sum(record_count) OVER ()) AS DOUBLE) / 10
+         AS pct_of_total
+FROM counts
+ORDER BY record_count DESC
+"""

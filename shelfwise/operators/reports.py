@@ -553,3 +553,10 @@ SELECT region, sales_month, units_sold_total, inventory_total,
          AS sell_through_rate
 FROM agg
 """
+
+# With the default accepted tiers (a tier named Healthy, which no scorecard row
+# has) every store of the cleaned rows counts.
+STORES_NEED_ATTENTION_SQL = f"""
+SELECT count(DISTINCT trim(Store_ID, ' ')) AS stores_need_attention
+FROM inventory_feed WHERE {CLEAN_FILTER_SQL}
+"""

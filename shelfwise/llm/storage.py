@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def work_folder(spark) -> str:
@@ -22,3 +23,24 @@ def written(table: DataFrame) -> DataFrame:
     path = f"{work_folder(spark).rstrip('/')}/{uuid.uuid4().hex}"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+_BITS = 1 << 23
+
+
+def likely_rows(table: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of `table` whose `column` is in the one column of `ids`, and a few others.
+
+    For joining a large table with few of its own keys: most rows are dropped in the scan, before
+    they are shuffled. The keys become a bitmap of at most 131,072 rows, which is all that is
+    broadcast. With more and more keys it lets more rows pass; the exact join has to follow.
+    """
+    bit = lambda key: F.pmod(F.xxhash64(key), F.lit(_BITS))
+    bitmap = (
+        ids.select(bit(ids.columns[0]).alias("bit"))
+        .groupBy((F.col("bit") / 64).cast("int").alias("_word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("_set"))
+    )
+    at = bit(table[column])
+    held = F.call_function("shiftright", F.col("_set"), (at % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return table.join(F.broadcast(bitmap), ((at / 64).cast("int") == F.col("_word")) & held, "left_semi")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import rows_without, written
 from shelfwise.llm.terms import distinct, hashed_terms
 from shelfwise.llm.text import text_blocks
 
@@ -218,7 +219,7 @@ def benchmark_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no benchmark item was found, all columns kept."""
-    return documents.join(benchmark_matches(documents, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    return rows_without(documents, written(benchmark_matches(documents, items).select("doc_id").distinct()), "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

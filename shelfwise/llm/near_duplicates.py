@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.storage import likely_rows, written
+from shelfwise.llm.storage import likely_rows, rows_without, written
 from shelfwise.llm.text import mixed, owners, span_hashes, text_blocks, words
 
 SKETCH = 48
@@ -170,8 +170,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
 def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; all columns kept."""
-    kept = near_duplicate_groups(documents, **options).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    copies = near_duplicate_groups(documents, **options).where("NOT kept").select("doc_id")
+    return rows_without(documents, written(copies), "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def written(table: DataFrame) -> DataFrame:
 _BITS = 1 << 23
 
 
-def likely_rows(table: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of `table` whose `column` is in the one column of `ids`, and a few others.
+def likely_rows(table: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows of `table` whose `column` is in the one column of `ids`, and a few others; left_anti: the rest.
 
     For joining a large table with few of its own keys: most rows are dropped in the scan, before
     they are shuffled. The keys become a bitmap of at most 131,072 rows, which is all that is
@@ -43,4 +43,11 @@ def likely_rows(table: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     )
     at = bit(table[column])
     held = F.call_function("shiftright", F.col("_set"), (at % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
-    return table.join(F.broadcast(bitmap), ((at / 64).cast("int") == F.col("_word")) & held, "left_semi")
+    return table.join(F.broadcast(bitmap), ((at / 64).cast("int") == F.col("_word")) & held, how)
+
+
+def rows_without(table: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of `table` whose `column` is not in the one column of `ids`; only likely hits are shuffled."""
+    key = ids.columns[0]
+    hits = likely_rows(table, ids, column).join(ids.select(F.col(key).alias(column)), column, "left_anti")
+    return likely_rows(table, ids, column, "left_anti").unionByName(hits)

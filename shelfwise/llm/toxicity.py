@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import rows_without, written
 from shelfwise.llm.terms import MAX_LABELLED, FollowTheLeader, held_out, labelled_terms, scored, sigmoid
 
 TOXIC = 0.5
@@ -71,20 +72,18 @@ class ToxicityModel:
         return scored(documents, score, self.terms, False)
 
 
-def _model(documents: DataFrame, data_dir: str) -> ToxicityModel:
-    labels = documents.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(5, 0))
-    return ToxicityModel.fit(documents, labels.select("doc_id", F.col("toxic").alias("label")))
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the labels is held out to measure the model."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return _model(documents, data_dir).score(documents.select("doc_id", "text")).select(
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(5, 0))
+    model = ToxicityModel.fit(documents, labels.select("doc_id", F.col("toxic").alias("label")))
+    return model.score(documents.select("doc_id", "text")).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
     )
 
 
-def without_toxic_documents(documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that score below the threshold, all columns kept."""
-    scores = _model(documents, data_dir).score(documents)
-    return scores.where(F.col("score") < TOXIC).select(*documents.columns)
+def without_toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a model learned from `labels` (doc_id, toxic) doesn't call toxic, all columns kept."""
+    model = ToxicityModel.fit(documents, labels.select("doc_id", F.col("toxic").alias("label")))
+    toxic = model.score(documents.select("doc_id", "text")).where(F.col("score") >= TOXIC).select("doc_id")
+    return rows_without(documents, written(toxic), "doc_id")

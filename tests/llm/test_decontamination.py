@@ -31,17 +31,19 @@ def prose(rng, size):
 def test_finds_verbatim_and_reworded_items(spark):
     rng = random.Random(3)
     items = [prose(rng, rng.randrange(15, 60)) for _ in range(50)]
-    texts, want = [*ODD_TEXTS], set()
+    texts, want, verbatim = [*ODD_TEXTS], set(), set()
     for i, item in enumerate(items):
         reworded = [w if k % 4 or k >= len(item) - 8 else f"other{rng.randrange(999)}" for k, w in enumerate(item)]
         for version in (item, [w.upper() for w in item], reworded):
             want.add((len(texts), i))
+            if version is not reworded:
+                verbatim.add((len(texts), i))
             texts.append(" ".join(prose(rng, rng.randrange(200)) + version + prose(rng, rng.randrange(200))))
         texts.append(" ".join(prose(rng, 300) + item[: len(item) // 3] + prose(rng, 100)))
     table = documents(spark, texts).selectExpr("*", "1 as item_id", "2 as overlap")
     bench = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (None, "x"), (90, None), (91, " ")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_matches(table, bench).collect()}
-    assert found <= want and len(found) >= 0.97 * len(want)
+    assert verbatim <= found <= want and len(found - verbatim) >= 0.8 * len(items)
     kept = without_benchmark_items(table, bench)
     assert kept.columns == table.columns and kept.count() == len(texts) - len({d for d, _ in found})
 

@@ -23,10 +23,10 @@ def smoothed_weekly_demand(clean: DataFrame, alpha: float = 0.3) -> DataFrame:
     weekly = (
         clean.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("store_id", "product_id", week_start(F.col("sale_date")).alias("sales_week"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("units_sold").alias("units_sold"))
+        .agg(F.sum("units_sold").alias("units_sold"))
     )
     series = weekly.groupBy("store_id", "product_id").agg(
-        F.array_sort(F.collect_list(F.struct("sales_week", "rows", "units_sold"))).alias("weeks")
+        F.array_sort(F.collect_list(F.struct("sales_week", "units_sold"))).alias("weeks")
     )
     a = F.lit(float(alpha))
 
@@ -43,7 +43,6 @@ def smoothed_weekly_demand(clean: DataFrame, alpha: float = 0.3) -> DataFrame:
             "store_id",
             "product_id",
             F.col("z.weeks.sales_week").alias("sales_week"),
-            F.col("z.weeks.rows").alias("rows"),
             F.col("z.weeks.units_sold").alias("units_sold"),
             F.col("z.s").alias("smoothed"),
         )
@@ -76,7 +75,7 @@ def demand_forecast_model(clean: DataFrame, holdout_days: int = 56) -> DataFrame
     store-product's training mean of daily units; row predictions are summed
     per (store, product, date) and floored at 0."""
     keyed = clean.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    latest = keyed.agg(F.max("sale_date").alias("d")).first()["d"]
+    latest = clean.agg(F.max("sale_date").alias("d")).first()["d"]
     if latest is None:
         latest = _dt.date(1970, 1, 1)
     cutoff = F.date_sub(F.lit(latest).cast("date"), holdout_days - 1)
@@ -106,7 +105,7 @@ def baseline_mae(clean: DataFrame, holdout_days: int = 56) -> float:
     """Mean absolute error of predicting each store-product's training mean
     of daily units (the overall mean when unseen) on the holdout days."""
     keyed = clean.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    latest = keyed.agg(F.max("sale_date").alias("d")).first()["d"]
+    latest = clean.agg(F.max("sale_date").alias("d")).first()["d"]
     cutoff = F.date_sub(F.lit(latest).cast("date"), holdout_days - 1)
     daily = keyed.groupBy("store_id", "product_id", "sale_date").agg(F.sum("units_sold").alias("units"))
     train = daily.where(F.col("sale_date") < cutoff)

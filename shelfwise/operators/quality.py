@@ -24,6 +24,17 @@ def dec_mean(c: str | Column, scale: int) -> Column:
     return F.avg(col.cast(T.DecimalType(28, scale)))
 
 
+def unrounded_mean(c: str, scale: int) -> Column:
+    """Mean as a double: the exact sum of values with at most ``scale`` decimals, divided once."""
+    return F.sum(F.col(c).cast(T.DecimalType(28, scale))).cast("double") / F.count(c)
+
+
+def ranking_mean(c: str, scale: int) -> Column:
+    """Mean in units of the last decimal, held at 20 places, so that close means keep their order."""
+    units = F.sum(F.col(c).cast(T.DecimalType(28, scale)) * F.lit(10**scale)).cast(T.DecimalType(18, 0))
+    return units / F.count(c).cast(T.DecimalType(19, 0))
+
+
 def raw_row_count(feed: DataFrame) -> DataFrame:
     """Rows loaded, repeats included."""
     return feed.agg(F.count(F.lit(1)).alias("total_rows_loaded"))
@@ -176,7 +187,7 @@ def store_kpi_summary(kpi: DataFrame) -> DataFrame:
         F.count_distinct("sales_month").alias("months_covered"),
         F.min("total_revenue").alias("min_store_revenue"),
         F.max("total_revenue").alias("max_store_revenue"),
-        dec_mean("avg_sell_through_rate", 2).cast("double").alias("overall_avg_sell_through"),
+        unrounded_mean("avg_sell_through_rate", 2).alias("overall_avg_sell_through"),
     )
 
 
@@ -200,7 +211,7 @@ def category_summary(trend: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("weeks_of_data"),
             F.sum("weekly_revenue").alias("total_revenue"),
-            dec_mean("wow_revenue_growth_pct", 2).cast("double").alias("avg_wow_growth"),
+            unrounded_mean("wow_revenue_growth_pct", 2).alias("avg_wow_growth"),
         )
         .orderBy(F.col("total_revenue").desc())
     )

@@ -22,7 +22,7 @@ from shelfwise.functions.dates import month_start, week_start
 from shelfwise.functions.labels import severity
 from shelfwise.operators.cleaning import CLEAN_FILTER_SQL, title_case_sql
 from shelfwise.operators.kpis import EXCEPTION_KEYS, STORE_KPI_COLUMNS, inventory_exceptions
-from shelfwise.operators.quality import dec_mean
+from shelfwise.operators.quality import dec_mean, ranking_mean
 from shelfwise.sources.tables import checkpoint_root
 
 _EXACT = T.DecimalType(24, 2)
@@ -259,12 +259,13 @@ def _store_priority(exc: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("groups"),
             dec_mean("allocation_priority_score", 1).alias("_mean_score"),
+            ranking_mean("allocation_priority_score", 1).alias("_order_score"),
         )
     )
 
 
 def _priority_order() -> list[Column]:
-    return [F.col("_mean_score").desc_nulls_last(), F.col("store_id").asc()]
+    return [F.col("_order_score").desc_nulls_last(), F.col("store_id").asc()]
 
 
 def _priority_out(df: DataFrame) -> DataFrame:
@@ -356,14 +357,14 @@ def reallocation_candidates(exc_with_means: DataFrame, min_receiver_sell_through
     groups = exc_with_means.select(
         *EXCEPTION_KEYS, "exception_flag", "_mean_rate", "allocation_priority_score", "avg_sell_through"
     ).checkpoint()
-    # One hash partitioning on (product, season) serves both windows and the
-    # pivot below, so receivers are shuffled once.
+    # Left to choose the shuffle, Spark applies both rank limits before it as well as after,
+    # so a product that every store sells sends only a few receivers of each task.
     receivers = groups.where(
         (F.col("_mean_rate") >= F.lit(min_receiver_sell_through))
         & F.col("product_id").isNotNull()
         & F.col("seasonality").isNotNull()
         & F.col("store_id").isNotNull()
-    ).repartition("product_id", "seasonality")
+    )
     best_per_store = receivers.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("product_id", "seasonality", "store_id").orderBy(*pref))
     ).where("_rn = 1")
@@ -416,10 +417,13 @@ def lowest_sell_through_stores(clean: DataFrame, month=None, n: int = 10) -> Dat
     per_store = (
         in_month.where(F.col("store_id").isNotNull())
         .groupBy("store_id")
-        .agg(F.avg("sell_through_rate").alias("_mean_rate"))
+        .agg(
+            F.avg("sell_through_rate").alias("_mean_rate"),
+            ranking_mean("sell_through_rate", 2).alias("_order_rate"),
+        )
         .where(F.col("_mean_rate").isNotNull())
     )
-    order = [F.col("_mean_rate").asc(), F.col("store_id").asc()]
+    order = [F.col("_order_rate").asc(), F.col("store_id").asc()]
     return (
         per_store.orderBy(*order)
         .limit(n)
@@ -446,7 +450,9 @@ def actual_vs_forecast_by_category(trend: DataFrame) -> DataFrame:
         F.sum("weekly_units_sold").alias("units_sold"),
         F.sum("weekly_demand_forecast").alias("demand_forecast"),
     )
-    return agg.withColumn("variance_pct", pct_change(F.col("units_sold"), F.col("demand_forecast")))
+    return agg.withColumn("variance_pct", pct_change(F.col("units_sold"), F.col("demand_forecast"))).withColumn(
+        "demand_forecast", F.col("demand_forecast").cast("decimal(38,2)")
+    )
 
 
 def stores_with_overstock(clean: DataFrame, days: int = 28) -> DataFrame:

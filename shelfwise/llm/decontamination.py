@@ -24,7 +24,7 @@ from shelfwise.llm.storage import rows_without, written
 from shelfwise.llm.terms import distinct, hashed_terms
 from shelfwise.llm.text import text_blocks
 
-RANK = 128
+RANK = 256
 MAX_ITEMS = 4000
 COSINE = 0.4
 VERBATIM = 0.8
@@ -71,11 +71,16 @@ def _passages(sums: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _passage_rows(texts: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse unit vectors of the passages of some items: row, term, value; and each row's item."""
+    """Sparse unit vectors of the passages of some items: row, term, value; and each row's item.
+
+    Words that most documents have are left out where enough others remain: they weigh next to nothing.
+    """
     rows, terms, values, items = [], [], [], []
     for item, words in enumerate(texts):
         for start in range(0, max(len(words) - _CELL, 1), _CELL):
             part = words[start : start + 2 * _CELL]
+            telling = part[weights[part] > math.log(2)]
+            part = telling if len(telling) >= TELLING_WORDS else part
             if len(part):
                 value = weights[part]
                 rows.append(np.full(len(part), len(items)))
@@ -86,6 +91,11 @@ def _passage_rows(texts: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndar
     return join(rows, int).astype(int), join(terms, int).astype(int), join(values, float), np.array(items, int)
 
 
+def _vectors(rows: np.ndarray) -> pa.Array:
+    bounds = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(rows.ravel()))
+
+
 def latent_space(items: DataFrame, weights: np.ndarray, vocabulary: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Leading right singular vectors of the items' passages over `vocabulary`, one row for each of its terms.
 
@@ -108,12 +118,13 @@ def latent_space(items: DataFrame, weights: np.ndarray, vocabulary: np.ndarray,
                 np.add.at(projected, row, basis[place[term]] * value[:, None])
                 np.add.at(total, place[term], projected[row] * value[:, None])
             used = np.flatnonzero(total.any(1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], ["place", "row"])
+            yield pa.RecordBatch.from_arrays([pa.array(used), _vectors(total[used])], ["place", "row"])
 
-        parts = items.select("text").mapInArrow(multiply, "place long, row array<double>").toLocalIterator()
+        parts = items.select("text").mapInArrow(multiply, "place long, row array<double>").toArrow()
+        values = parts["row"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1)
         basis = np.zeros(basis.shape)
-        for part in parts:
-            basis[part["place"]] += part["row"]
+        if len(parts):
+            np.add.at(basis, parts["place"].to_numpy(), values)
     left, strength, _ = np.linalg.svd(basis, full_matrices=False)
     return left[:, strength > 1e-9 * strength.max(initial=1e-9)]
 
@@ -155,9 +166,9 @@ def _find(documents: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFr
         for docs, terms in [hashed_terms(data, offsets, False)]
     ]
     texts, ids = [t for block in blocks for t in block], known["item_id"].to_numpy()
-    vocabulary = np.unique(np.concatenate([*texts, np.zeros(0, int)]).astype(int) >> _SHIFT)
-    basis = latent_space(items, weights, vocabulary)
     row, term, value, owner = _passage_rows([t >> _SHIFT for t in texts], weights)
+    vocabulary = np.unique(term)
+    basis = latent_space(items, weights, vocabulary)
     latent = np.zeros((len(owner), basis.shape[1]))
     np.add.at(latent, row, basis[np.searchsorted(vocabulary, term)] * value[:, None])
     latent /= np.maximum((latent**2).sum(1), 1e-9)[:, None]  # an equal passage has product 1
@@ -169,26 +180,31 @@ def _find(documents: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFr
         texts, ids, vocabulary, basis, latent, owner, weights = shared.value
         place = np.full(_GROUPS, len(vocabulary))
         place[vocabulary] = np.arange(len(vocabulary))
-        basis = np.vstack([basis, np.zeros((1, basis.shape[1]), np.float32)])
+        # A product of COSINE takes at least this squared length, whatever the direction.
+        reach = COSINE**2 / (latent**2).sum(0).max(initial=1e-9)
         for rows, data, offsets in text_blocks(batches):
             docs, terms = hashed_terms(data, offsets, False)
             starts, cell_docs = _cells(docs, rows.num_rows)
             found: dict[tuple[int, int], float] = {}
             if len(starts) and len(owner):
                 weight = weights[terms >> _SHIFT].astype(np.float32)
-                places = place[terms >> _SHIFT]
-                sums = np.concatenate(
-                    [
-                        np.add.reduceat(basis[places[a:b]] * weight[a:b, None], starts[i : i + 2048] - a)
-                        for i in range(0, len(starts), 2048)
-                        for a, b in [(starts[i], starts[i + 2048] if i + 2048 < len(starts) else len(terms))]
-                    ]
-                )
                 length = np.sqrt(_passages(np.add.reduceat(weight**2, starts), cell_docs))
+                # Only terms of the benchmark have a place in the latent space.
+                places = place[terms >> _SHIFT]
+                known = np.flatnonzero(places < len(vocabulary))
+                cells = np.searchsorted(starts, known, "right") - 1
+                begins = np.flatnonzero(np.diff(cells, prepend=-1))
+                turn = np.arange(len(known)) - np.repeat(begins, np.diff(np.append(begins, len(known))))
+                sums = np.zeros((len(starts), basis.shape[1]), np.float32)
+                for i in range(_CELL):  # the i-th of these terms in every cell
+                    now = known[turn == i]
+                    sums[cells[turn == i]] += basis[places[now]] * weight[now, None]
                 passages = _passages(sums, cell_docs) / length[:, None]
+                near = np.flatnonzero((passages**2).sum(1) >= reach)
+                passages = passages[near]
                 for first in range(0, len(passages), 4096):
                     for cell, query in np.argwhere(passages[first : first + 4096] @ latent >= COSINE).tolist():
-                        item, doc, start = owner[query], int(cell_docs[first + cell]), starts[first + cell]
+                        item, doc, start = owner[query], int(cell_docs[near[first + cell]]), starts[near[first + cell]]
                         if found.get((doc, item), 0.0) < 1.0:
                             low = max(start - len(texts[item]), np.searchsorted(docs, doc))
                             high = min(start + 2 * _CELL + len(texts[item]), np.searchsorted(docs, doc, "right"))

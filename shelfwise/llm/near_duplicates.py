@@ -11,7 +11,7 @@
 4. The rest are compared on the full sets of their texts.
 
 A large group of near copies isn't compared pair by pair: all members of a list are first compared
-with its smallest one, and then only pairs that are still in different components.
+with one of them, then with another, and at last only pairs that are still in different components.
 
 The sketches of two sets at the threshold share fewer values than OVERLAP asks for about once in a
 hundred million pairs.
@@ -33,6 +33,7 @@ from shelfwise.llm.text import mixed, owners, span_hashes, text_blocks, words
 SKETCH = 48
 OVERLAP = 5 / 12
 ESTIMATE = 0.45
+HUBS = 4
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -145,12 +146,21 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     classes = sets.withColumnRenamed("doc_id", "id").join(distinct, "id").select("id", "n_shingles", "sketch")
     lists = written(_rare_values(classes))
 
-    hubs = lists.groupBy("value").agg(F.min("id").alias("a"))
-    near_hub = lists.join(hubs, "value").where("id != a").select("a", F.col("id").alias("b"))
-    links = written(_links(near_hub, classes, documents, width, percent))
-    groups = connected_components(links)
+    # Each turn compares a list's members with one of them, and only across components.
+    links = groups = None
+    grouped = lists.withColumn("component_id", F.col("id"))
+    for turn in range(HUBS):
+        first = F.min_by(F.struct("id", "component_id"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
+        hubs = grouped.groupBy("value").agg(first.alias("hub"))
+        near_hub = grouped.join(hubs, "value").where("component_id != hub.component_id")
+        pairs = near_hub.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
+        found = written(_links(pairs, classes, documents, width, percent))
+        links = links.unionByName(found) if links else found
+        groups = connected_components(links)
+        grouped = written(
+            lists.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+        )
 
-    grouped = lists.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     main = grouped.groupBy("value").agg(F.min("component_id").alias("main"), F.max("component_id").alias("last"))
     apart = written(grouped.join(main.where("main != last"), "value").select("value", "id", "component_id", "main"))
     others = apart.where("component_id != main").select("value", F.col("id").alias("x"), F.col("component_id").alias("cx"))

@@ -11,7 +11,8 @@
 4. The rest are compared on the full sets of their texts.
 
 A large group of near copies isn't compared pair by pair: all members of a list are first compared
-with one of them, then with another, and at last only pairs that are still in different components.
+with one of them, then the ones apart from it with a few others, and at last only pairs that are
+still in different components.
 
 The sketches of two sets at the threshold share fewer values than OVERLAP asks for about once in a
 hundred million pairs.
@@ -33,7 +34,7 @@ from shelfwise.llm.text import mixed, owners, span_hashes, text_blocks, words
 SKETCH = 48
 OVERLAP = 5 / 12
 ESTIMATE = 0.45
-HUBS = 4
+HUBS = (1, 3)
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -146,13 +147,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     classes = sets.withColumnRenamed("doc_id", "id").join(distinct, "id").select("id", "n_shingles", "sketch")
     lists = written(_rare_values(classes))
 
-    # Each turn compares a list's members with one of them, and only across components.
+    # Each turn compares a list's members with a few of them, and only across components.
     links = groups = None
     grouped = lists.withColumn("component_id", F.col("id"))
-    for turn in range(HUBS):
-        first = F.min_by(F.struct("id", "component_id"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
-        hubs = grouped.groupBy("value").agg(first.alias("hub"))
-        near_hub = grouped.join(hubs, "value").where("component_id != hub.component_id")
+    for turn, count in enumerate(HUBS):
+        order = [F.xxhash64("id", F.lit(i)) if turn else F.col("id") for i in range(count)]
+        chosen = F.array_distinct(F.array(*(F.min_by(F.struct("id", "component_id"), by) for by in order)))
+        hubs = grouped.groupBy("value").agg(chosen.alias("hubs"))
+        near_hub = (
+            grouped.join(hubs, "value").withColumn("hub", F.explode("hubs")).where("component_id != hub.component_id")
+        )
         pairs = near_hub.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
         found = written(_links(pairs, classes, documents, width, percent))
         links = links.unionByName(found) if links else found

@@ -9,15 +9,14 @@ return the published table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise import config
 from shelfwise.operators import approx, cleaning, deliveries, forecasting, kpis, quality, reports
 from shelfwise.plans import refresh
 from shelfwise.sources import landing
-from shelfwise.sources.feed import read_feed, read_table
+from shelfwise.sources.feed import feed_state, read_feed, read_table
 from shelfwise.sources.tables import CLEAN, RAW, Lake, checkpoint_root
 
 
@@ -75,6 +74,27 @@ def layered_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, read_feed(spark, data_dir))
 
 
+def store_kpi_from_published_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store scorecard from the published cleaned table, which is published anew only
+    if its newest version was not made from the feed's present files."""
+    lake = Lake(spark)
+    state = feed_state(spark, data_dir)
+    if not lake.exists(CLEAN, refresh.CLEAN_TABLE, origin=state):
+        refresh.publish_clean(lake, read_feed(spark, data_dir), origin=state)
+    return kpis.store_kpi(lake.scan(CLEAN, refresh.CLEAN_TABLE))
+
+
+def pending_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the valid rows of pending landing files to the loaded feed, publish raw, cleaned and
+    KPI tables over both, and return the store scorecard.  Files already loaded add nothing."""
+    lake = Lake(spark)
+    feed = read_feed(spark, data_dir)
+    pending = raw_feed_ingest(spark, data_dir).join(feed.select("source_file").distinct(), "source_file", "left_anti")
+    columns = config.FEED_COLUMNS
+    raw = refresh.publish_raw(lake, feed.select(*columns).unionByName(pending.select(*columns)))
+    return refresh.publish_views(lake, refresh.publish_clean(lake, raw))["store_kpi"]
+
+
 # ---------------------------------------------------------------- landing files and deliveries
 
 
@@ -110,18 +130,11 @@ def landing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def restated_rows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed into the keyed raw table of its source folder
-    (``bronze.raw_inventory_latest_<source>``): per (Date, Store_ID, Product_ID)
-    only the latest delivery's rows survive.  Running it again on the same
-    folder, or after more deliveries, gives the same table as one run over
-    everything delivered."""
-    return deliveries.upsert_latest(Lake(spark), read_feed(spark, data_dir), _keyed_table_name(data_dir))
-
-
-def _keyed_table_name(data_dir: str) -> str:
-    """Name of the keyed raw table holding the latest rows of one source folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"raw_inventory_latest_{digest}"
+    """Publish the latest delivered rows of each (Date, Store_ID, Product_ID) as
+    ``bronze.raw_inventory_latest``.  To merge later deliveries into a table
+    that is kept, use ``deliveries.upsert_latest``."""
+    latest = deliveries.latest_per_key(read_feed(spark, data_dir))
+    return Lake(spark).publish(latest, RAW, "raw_inventory_latest")
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

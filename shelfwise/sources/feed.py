@@ -28,6 +28,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "inventory_feed")
 
 
+def feed_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the feed's files: their paths, sizes and times of change, not their contents."""
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/inventory_feed.parquet")
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return files.agg(F.md5(F.concat_ws(",", F.count(F.lit(1)), F.sum(each)))).first()[0]
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV feed files.
 

@@ -2,16 +2,18 @@
 
 Tables live under one root folder, by default the session's warehouse
 directory, as ``<root>/<layer>/<name>/v=<version>``.  Publishing writes a
-brand-new version folder and then points the session catalog table
-``<layer>.<name>`` at it, so a replace is a switch of the catalog entry:
-readers never see a half-written table, a rerun after a failure simply
-publishes again, and nothing already written is deleted (old versions are
-history, to be cleaned up by whatever retention policy the site runs).
+brand-new version folder; the newest complete one is the table.  Every
+application that uses the same root therefore reads the same tables, whether
+or not its session catalog outlives it.  Readers never see a half-written
+table, a rerun after a failure simply publishes again, and nothing already
+written is deleted (old versions are history, to be cleaned up by whatever
+retention policy the site runs).  For SQL, the session catalog has each table
+as ``<layer>.<name>`` once this session has published or scanned it.
 """
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -40,11 +42,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_version() -> str:
-    """A version name that sorts by creation time and is unique across runs."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:8]}"
-
-
 class Lake:
     """Publishes and reads the layered tables under ``root``."""
 
@@ -55,6 +52,34 @@ class Lake:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, layer: str, name: str) -> list[tuple[int, str, bool]]:
+        """(number, folder, whether it is complete) of every version in storage, oldest first.
+
+        Folders without a number are older than those with one, in the order of their names."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.table_path(layer, name))
+        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if not files.exists(folder):
+            return []
+        found = []
+        for entry in files.listStatus(folder):
+            path = entry.getPath()
+            if path.getName().startswith("v="):
+                number = re.match(r"v=(\d+)_", path.getName())
+                done = files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+                found.append((int(number[1]) if number else 0, f"{self.table_path(layer, name)}/{path.getName()}", done))
+        return sorted(found)
+
+    def _current(self, layer: str, name: str) -> str | None:
+        complete = [path for _, path, done in self._versions(layer, name) if done]
+        return complete[-1] if complete else None
+
+    def exists(self, layer: str, name: str, origin: str = "") -> bool:
+        """Whether any application has published the table under this root.
+
+        With ``origin``: and its newest version was published with that mark."""
+        path = self._current(layer, name)
+        return path is not None and path.endswith(f"_{origin}" if origin else "")
+
     def publish(
         self,
         df: DataFrame,
@@ -63,38 +88,38 @@ class Lake:
         *,
         partition_by: Sequence[str] = (),
         layout: Sequence[str] = (),
+        origin: str = "",
     ) -> DataFrame:
         """Write ``df`` as a new version of ``<layer>.<name>`` and make it current.
 
         ``layout`` range-partitions and sorts the rows by those columns before
         writing, so each file covers a narrow key range and Parquet min/max
         statistics let filters on the leading keys skip files and row groups.
+        ``origin`` marks what the version was made from, for ``exists``.
         Returns the published table as a fresh DataFrame."""
-        path = f"{self.table_path(layer, name)}/v={new_version()}"
+        number = max((n for n, _, _ in self._versions(layer, name)), default=0) + 1
+        path = f"{self.table_path(layer, name)}/v={number:08d}_{uuid.uuid4().hex[:8]}_{origin}"
         if layout:
             df = df.repartitionByRange(*layout).sortWithinPartitions(*layout)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._register(layer, name, path, bool(partition_by))
+        self._register(layer, name, path)
         return self.spark.read.parquet(path)
 
-    def _register(self, layer: str, name: str, path: str, partitioned: bool) -> None:
+    def _register(self, layer: str, name: str, path: str) -> None:
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        qualified = f"`{layer}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")  # external table: drops the catalog entry only
+        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")  # external table: drops the catalog entry only
         spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-        if partitioned:
+        if spark.sql(f"DESCRIBE `{layer}`.`{name}`").where("col_name = '# Partition Information'").count():
             spark.catalog.recoverPartitions(f"{layer}.{name}")
 
     def scan(self, layer: str, name: str) -> DataFrame:
-        """The current version of a published table (or a published view)."""
-        return self.spark.table(f"`{layer}`.`{name}`")
-
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Publish a KPI view: a session view that stores no data and is
-        recomputed from its inputs whenever it is read."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+        """The newest complete version of a published table, whichever application wrote it."""
+        path = self._current(layer, name)
+        if path is None:
+            raise ValueError(f"{layer}.{name} has not been published under {self.root}")
+        self._register(layer, name, path)
+        return self.spark.read.parquet(path)

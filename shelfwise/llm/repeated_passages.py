@@ -6,7 +6,8 @@ first in the corpus stays. Sorting every suffix of a large corpus together isn't
 1. Each LENGTH-byte window is assigned to an anchor, the GRAM-byte string in it with the smallest
    hash. Equal windows have equal anchors, and neighbouring windows mostly share one.
 2. Only anchors that occur at least twice can belong to a repeat. The text around them, and no other,
-   is shuffled by anchor.
+   is shuffled by anchor. Where a block of texts has the same piece of text again and again, only the
+   first is compared with other blocks; a line that is everywhere doesn't flood its anchor's task.
 3. There suffixes are sorted deep-shallow: the first bytes by multikey quicksort, eight bytes at a
    time; groups that still agree, which are mostly true repeats, by blind tries. A trie compares each
    suffix with one member of its group and branches where they first differ.
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -103,6 +105,13 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, dep
 
 def _repeats(rows: pa.Table) -> pa.Table:
     """Byte ranges of documents that are covered by windows with an earlier equal one among `rows`."""
+    again = rows.filter(pc.is_null(rows["piece"]))
+    again = pa.table(
+        {"doc_id": again["doc_id"], "begin": again["start"], "end": pc.add(again["start"], again["size"])}
+    )
+    rows = rows.filter(pc.is_valid(rows["piece"]))
+    if not rows.num_rows:
+        return again
     rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
     ids, begin, skip = (rows[name].to_numpy() for name in ("doc_id", "start", "skip"))
     pieces = rows["piece"].chunk(0)
@@ -120,13 +129,14 @@ def _repeats(rows: pa.Table) -> pa.Table:
     new[1:] = (np.diff(later) > 1) | (np.diff(piece[later]) > 0)
     ends = np.append(np.flatnonzero(new)[1:], len(later)) - 1 if len(later) else np.zeros(0, int)
     start, stop = later[new], later[ends]
-    return pa.table(
+    found = pa.table(
         {
             "doc_id": ids[piece[start]],
             "begin": begin[piece[start]] + place[start],
             "end": begin[piece[stop]] + place[stop] + LENGTH,
         }
     )
+    return pa.concat_tables([found, again])
 
 
 def _anchor_counts(documents: DataFrame) -> DataFrame:
@@ -151,7 +161,10 @@ def _bitmap(anchors: DataFrame) -> np.ndarray:
 
 
 def _pieces(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """Text around anchors that are probably repeated; skip: bytes from its start to the anchor."""
+    """Text around anchors that are probably repeated; skip: bytes from its start to the anchor.
+
+    The piece is null where the same one starts earlier in the same block of texts.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(repeated)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,16 +176,23 @@ def _pieces(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
             docs, first, last, places, anchors = (x[maybe] for x in segments)
             text = data.tobytes()
             pieces = [text[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            ids, skip, seen = rows.column(0).take(pa.array(docs)), (places - first).tolist(), set()
+            for i in np.lexsort((first, ids.to_numpy())).tolist():
+                same = skip[i], pieces[i]
+                if same in seen:
+                    pieces[i] = None
+                seen.add(same)
             columns = [
                 pa.array(anchors.view(np.int64)),
-                rows.column(0).take(pa.array(docs)),
+                ids,
                 pa.array(first - offsets[docs]),
-                pa.array(places - first),
+                pa.array(skip, pa.int64()),
+                pa.array(last - first + LENGTH),
                 pa.array(pieces, pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "skip", "piece"])
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "skip", "size", "piece"])
 
-    schema = "anchor long, doc_id long, start long, skip long, piece binary"
+    schema = "anchor long, doc_id long, start long, skip long, size long, piece binary"
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -190,7 +210,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     repeated = written(_anchor_counts(texts).where("n > 1"))
     total = repeated.agg(F.sum("n")).first()[0] or 0
     pieces = _pieces(texts, _bitmap(repeated))
-    bins = pieces.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(math.ceil((total + 1) / BIN_ROWS))))
+    spread = F.when(F.col("piece").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("anchor"))
+    bins = pieces.withColumn("bin", F.pmod(spread, F.lit(math.ceil((total + 1) / BIN_ROWS))))
     return bins.groupBy("bin").applyInArrow(_repeats, "doc_id long, begin long, end long").unionByName(copies)
 
 

@@ -10,7 +10,7 @@ from corpus import ODD_TEXTS, WORD, documents, lower, read_texts
 from pyspark.sql import functions as F
 
 from shelfwise.llm import language_model
-from shelfwise.llm.language_model import ContextTree, document_likelihoods, text_likelihoods
+from shelfwise.llm.language_model import context_tree, document_likelihoods, text_likelihoods
 
 
 def plain(texts, training):
@@ -25,22 +25,21 @@ def base(rows):
     return {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for r in rows}
 
 
-def test_tree_equals_its_definition():
-    """The block probability of a tree is that of its root, by recursion over every context."""
+def test_tree_equals_its_definition(spark):
+    """A decision's probability is how much its outcome changes that of all decisions, by recursion over every context."""
     rng = np.random.default_rng(0)
     data = rng.choice(list(b"abc"), 60).astype(np.uint8)
     _, grams = language_model._grams(data, np.array([0, 60]))
-    tree = ContextTree(*language_model._counted(grams))
+    counts = Counter(grams.tolist())
+    unseen = next(int(g) + 1 for g in grams[10:] if int(g) + 1 not in counts)
+    table = spark.createDataFrame([*counts.items(), (unseen, 0)], "key long, n long")
+    values = {r["key"]: r["value"] for r in context_tree(table).collect()}
+    assert values.keys() == {*counts, unseen}
 
     def estimate(zeros, ones):
-        p = 1.0
-        for i in range(zeros):
-            p *= (i + 0.5) / (i + 1)
-        for i in range(ones):
-            p *= (i + 0.5) / (zeros + i + 1)
-        return p
-
-    def weighted(rows, depth):
+        return math.prod((i + 0.5) for n in (zeros, ones) for i in range(n)) / math.factorial(zeros + ones)
+
+    def weighted(rows, depth=0):
         own = estimate(sum(b == 0 for _, b in rows), sum(b == 1 for _, b in rows))
         if depth == language_model.DEPTH:
             return own
@@ -49,17 +48,22 @@ def test_tree_equals_its_definition():
             children.setdefault(context[depth], []).append((context, bit))
         return 0.5 * own + 0.5 * math.prod(weighted(c, depth + 1) for c in children.values())
 
-    # The seventh bit, after the six that all three letters share.
-    rows = [([g >> 8 * i & 0xFF for i in range(1, 5)], g >> 1 & 1) for g in grams.tolist()]
-    stop = 0.5 * estimate(sum(b == 0 for _, b in rows), sum(b == 1 for _, b in rows)) / weighted(rows, 0)
-    keys, _, stops = tree.levels[-1]
-    assert stops[np.searchsorted(keys, 1 << 6 | ord("a") >> 2)] == pytest.approx(stop, rel=1e-4)
-    after = (int(grams[30]) & ~0xFF) + np.arange(256)
-    assert (10 ** tree.log_probability(after)).sum() == pytest.approx(1)
+    def decisions(gram):
+        context = [gram >> 8 * i & 0xFF for i in range(1, 5)]
+        return [(place, (gram & 0xFF) >> (8 - place), (context, gram >> (7 - place) & 1)) for place in range(8)]
+
+    seen = {}
+    for gram in grams.tolist():
+        for place, prefix, row in decisions(gram):
+            seen.setdefault((place, prefix), []).append(row)
+    for gram in [unseen, *list(counts)[:10]]:
+        before = [(seen.get((place, prefix), []), row) for place, prefix, row in decisions(gram)]
+        expected = math.prod(weighted([*rows, row]) / weighted(rows) for rows, row in before)
+        assert values[gram] == pytest.approx(math.log10(expected))
 
 
 def test_odd_texts(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 4)
+    monkeypatch.setattr(language_model, "FREQUENT", 4)
     texts = [*ODD_TEXTS, "the cat the dog", "The CAT sat", "a new word the"]
     table = documents(spark, texts).selectExpr("*", "1 as key", "2 as score")
     training = F.col("doc_id") % 3 != 2

@@ -49,6 +49,19 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return docs, grams
 
 
+def _sorted_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    docs, keys = _tokens(data, offsets)
+    order = np.argsort(keys)
+    return docs[order], keys[order]
+
+
+def _sorted_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As `_grams`, by string. A string takes 40 bits, so it is sorted as one number with its document."""
+    docs, grams = _grams(data, offsets)
+    both = np.sort(grams << 23 | docs)
+    return both & ((1 << 23) - 1), both >> 23
+
+
 def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with their number or the sum of their counts."""
     if counts is None:
@@ -234,9 +247,7 @@ def text_likelihoods(documents: DataFrame, training: Column) -> DataFrame:
         for rows, data, offsets in text_blocks(batches):
             count, ids = rows.num_rows, rows.column(0)
             sums, rare = [], []
-            for kind, (docs, keys) in enumerate((_tokens(data, offsets), _grams(data, offsets))):
-                order = np.argsort(keys)
-                docs, keys = docs[order], keys[order]
+            for kind, (docs, keys) in enumerate((_sorted_tokens(data, offsets), _sorted_grams(data, offsets))):
                 values, found = _looked_up(*shared.value[kind], keys)
                 sums += [np.bincount(docs[found], minlength=count), np.bincount(docs, values, count)]
                 rare.append((np.full(np.count_nonzero(~found), kind), docs[~found], keys[~found]))

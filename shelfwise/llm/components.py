@@ -14,6 +14,13 @@ def _neighbour_minimum(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u").withColumn("least", F.least("u", "least"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has only that one, and no larger ones."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up")).unionAll(edges.select("v", F.lit(0)))
+    roles = ends.groupBy("id").agg(F.sum("up").alias("smaller"), F.count("*").alias("all"))
+    return roles.where("smaller > 0 AND all > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every linked id: (id, component_id), from pairs (a, b).
 
@@ -24,15 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = written(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     )
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _neighbour_minimum(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         small = _neighbour_minimum(large.where("u != v").distinct())
         moved = small.select("v", "least").union(small.select("u", "least")).toDF("u", "v")
         edges = written(moved.where("u != v").distinct())
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct()
-            )
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct()
+    )

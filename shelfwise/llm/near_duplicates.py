@@ -132,6 +132,11 @@ def _links(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: in
     )
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links; each earlier one counts as links to its smallest id."""
+    return connected_components(links.unionByName(groups.toDF("a", "b")))
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by shingle sets with a Jaccard similarity of at least `percent` hundredths.
 
@@ -148,7 +153,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     lists = written(_rare_values(classes))
 
     # Each turn compares a list's members with a few of them, and only across components.
-    links = groups = None
+    groups = documents.sparkSession.createDataFrame([], "id long, component_id long")
     grouped = lists.withColumn("component_id", F.col("id"))
     for turn, count in enumerate(HUBS):
         order = [F.xxhash64("id", F.lit(i)) if turn else F.col("id") for i in range(count)]
@@ -159,11 +164,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         )
         pairs = near_hub.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
         found = written(_links(pairs, classes, documents, width, percent))
-        links = links.unionByName(found) if links else found
-        groups = connected_components(links)
-        grouped = written(
-            lists.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-        )
+        if found.count():
+            groups = _merged(groups, found)
+            grouped = written(
+                lists.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+            )
 
     main = grouped.groupBy("value").agg(F.min("component_id").alias("main"), F.max("component_id").alias("last"))
     apart = written(grouped.join(main.where("main != last"), "value").select("value", "id", "component_id", "main"))
@@ -174,7 +179,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
     )
     more = written(_links(open_pairs, classes, documents, width, percent))
-    groups = connected_components(links.unionByName(more))
+    if more.count():
+        groups = _merged(groups, more)
     return (
         members.join(groups, "id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

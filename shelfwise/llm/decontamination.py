@@ -3,7 +3,9 @@
 Passages of about thirty words are weighted by inverse document frequency, counted over the whole
 corpus. A randomised singular value decomposition of the benchmark's passages, computed on Spark,
 gives a latent space of RANK dimensions. Every passage of every document is projected into it and
-compared by cosine with every benchmark passage; the few that come close are checked on their words.
+compared with every benchmark passage, by the share of the lighter of the two that they have in common:
+rare words around an item that many documents quote don't hide it. Places with RUN terms in a row from
+an item are candidates too, whatever these weigh. All candidates are checked on their words.
 An item counts as found when the longest common subsequence covers most of it, or half of it and its
 last words, the answer, are there too.
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import rows_without, written
 from shelfwise.llm.terms import distinct, hashed_terms
-from shelfwise.llm.text import text_blocks
+from shelfwise.llm.text import mixed, text_blocks
 
 RANK = 256
 MAX_ITEMS = 4000
@@ -31,6 +33,7 @@ VERBATIM = 0.8
 REWORDED = 0.5
 ANSWER_WORDS = 3
 TELLING_WORDS = 8
+RUN = 6
 _CELL = 16
 _SHIFT = 2  # terms are counted in 2**18 groups
 _GROUPS = 1 << 18
@@ -70,12 +73,52 @@ def _passages(sums: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _passage_rows(texts: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse unit vectors of the passages of some items: row, term, value; and each row's item.
+def _term_runs(docs: np.ndarray, terms: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of every `size` terms in a row that are in one document."""
+    count = max(len(terms) - size + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for i in range(size):
+        hashes = mixed(hashes + terms[i : i + count].astype(np.uint64) + np.uint64(1))
+    places = np.flatnonzero(docs[:count] == docs[len(docs) - count :])
+    return places, hashes[places]
+
+
+def _item_runs(texts: list[np.ndarray]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Every run of RUN terms of the items, and shorter items whole: size, hashes in order, and their items."""
+    sizes, result = np.array([min(len(t), RUN) for t in texts], int), []
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        items = np.flatnonzero(sizes == size)
+        owner = np.repeat(items, [len(texts[i]) for i in items])
+        places, hashes = _term_runs(owner, np.concatenate([texts[i] for i in items]), size)
+        order = np.argsort(hashes)
+        result.append((size, hashes[order], owner[places][order]))
+    return result
+
+
+def _quoted(docs: np.ndarray, terms: np.ndarray, runs: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the documents where a run of an item stands, and the item."""
+    places, items = [np.zeros(0, int)], [np.zeros(0, int)]
+    for size, known, owner in runs:
+        at, hashes = _term_runs(docs, terms, size)
+        likely = np.zeros(1 << 16, bool)
+        likely[known >> np.uint64(48)] = True
+        maybe = likely[hashes >> np.uint64(48)]
+        at, hashes = at[maybe], hashes[maybe]
+        first = np.searchsorted(known, hashes)
+        count = np.searchsorted(known, hashes, "right") - first
+        places.append(np.repeat(at, count))
+        items.append(owner[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)])
+    return np.concatenate(places), np.concatenate(items)
+
+
+def _passage_rows(
+    texts: list[np.ndarray], weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse unit vectors of the passages of some items: row, term, value; and each row's item and length before.
 
     Words that most documents have are left out where enough others remain: they weigh next to nothing.
     """
-    rows, terms, values, items = [], [], [], []
+    rows, terms, values, items, lengths = [], [], [], [], []
     for item, words in enumerate(texts):
         for start in range(0, max(len(words) - _CELL, 1), _CELL):
             part = words[start : start + 2 * _CELL]
@@ -87,8 +130,9 @@ def _passage_rows(texts: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndar
                 terms.append(part)
                 values.append(value / np.linalg.norm(value))
                 items.append(item)
+                lengths.append(np.linalg.norm(value))
     join = lambda parts, kind: np.concatenate([*parts, np.zeros(0, kind)])
-    return join(rows, int).astype(int), join(terms, int).astype(int), join(values, float), np.array(items, int)
+    return join(rows, int).astype(int), join(terms, int).astype(int), join(values, float), np.array(items, int), np.array(lengths, float)
 
 
 def _vectors(rows: np.ndarray) -> pa.Array:
@@ -113,7 +157,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, vocabulary: np.ndarray,
             for rows, data, offsets in text_blocks(batches):
                 docs, terms = hashed_terms(data, offsets, False)
                 texts = np.split(terms >> _SHIFT, np.searchsorted(docs, np.arange(1, rows.num_rows)))
-                row, term, value, _ = _passage_rows(texts, weights)
+                row, term, value, *_ = _passage_rows(texts, weights)
                 projected = np.zeros((row.max(initial=-1) + 1, basis.shape[1]))
                 np.add.at(projected, row, basis[place[term]] * value[:, None])
                 np.add.at(total, place[term], projected[row] * value[:, None])
@@ -166,27 +210,30 @@ def _find(documents: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFr
         for docs, terms in [hashed_terms(data, offsets, False)]
     ]
     texts, ids = [t for block in blocks for t in block], known["item_id"].to_numpy()
-    row, term, value, owner = _passage_rows([t >> _SHIFT for t in texts], weights)
+    row, term, value, owner, lengths = _passage_rows([t >> _SHIFT for t in texts], weights)
     vocabulary = np.unique(term)
     basis = latent_space(items, weights, vocabulary)
     latent = np.zeros((len(owner), basis.shape[1]))
     np.add.at(latent, row, basis[np.searchsorted(vocabulary, term)] * value[:, None])
     latent /= np.maximum((latent**2).sum(1), 1e-9)[:, None]  # an equal passage has product 1
     shared = documents.sparkSession.sparkContext.broadcast(
-        (texts, ids, vocabulary, basis.astype(np.float32), latent.T.astype(np.float32), owner, weights)
+        (texts, ids, vocabulary, basis.astype(np.float32), latent.T.astype(np.float32), owner, lengths.astype(np.float32), weights)
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, ids, vocabulary, basis, latent, owner, weights = shared.value
+        texts, ids, vocabulary, basis, latent, owner, lengths, weights = shared.value
+        runs = _item_runs(texts)
         place = np.full(_GROUPS, len(vocabulary))
         place[vocabulary] = np.arange(len(vocabulary))
-        # A product of COSINE takes at least this squared length, whatever the direction.
-        reach = COSINE**2 / (latent**2).sum(0).max(initial=1e-9)
+        # A share of COSINE takes at least this length for each unit of the lighter passage, whatever the direction.
+        reach = COSINE / np.sqrt((latent**2).sum(0).max(initial=1e-9))
         for rows, data, offsets in text_blocks(batches):
             docs, terms = hashed_terms(data, offsets, False)
             starts, cell_docs = _cells(docs, rows.num_rows)
             found: dict[tuple[int, int], float] = {}
             if len(starts) and len(owner):
+                places, items = _quoted(docs, terms, runs)
+                near_items = [(np.searchsorted(starts, places, "right") - 1) * len(texts) + items]
                 weight = weights[terms >> _SHIFT].astype(np.float32)
                 length = np.sqrt(_passages(np.add.reduceat(weight**2, starts), cell_docs))
                 # Only terms of the benchmark have a place in the latent space.
@@ -199,17 +246,21 @@ def _find(documents: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFr
                 for i in range(_CELL):  # the i-th of these terms in every cell
                     now = known[turn == i]
                     sums[cells[turn == i]] += basis[places[now]] * weight[now, None]
-                passages = _passages(sums, cell_docs) / length[:, None]
-                near = np.flatnonzero((passages**2).sum(1) >= reach)
-                passages = passages[near]
-                for first in range(0, len(passages), 4096):
-                    for cell, query in np.argwhere(passages[first : first + 4096] @ latent >= COSINE).tolist():
-                        item, doc, start = owner[query], int(cell_docs[near[first + cell]]), starts[near[first + cell]]
-                        if found.get((doc, item), 0.0) < 1.0:
-                            low = max(start - len(texts[item]), np.searchsorted(docs, doc))
-                            high = min(start + 2 * _CELL + len(texts[item]), np.searchsorted(docs, doc, "right"))
-                            share = _match(texts[item], terms[low:high], weights[texts[item] >> _SHIFT] > math.log(2))
-                            found[doc, item] = max(found.get((doc, item), 0.0), share)
+                passages = _passages(sums, cell_docs)
+                near = np.flatnonzero(np.sqrt((passages**2).sum(1)) >= reach * np.minimum(length, lengths.min()))
+                for first in range(0, len(near), 4096):
+                    part = near[first : first + 4096]
+                    lighter = np.minimum(length[part, None], lengths)
+                    cell, query = np.nonzero(passages[part] @ latent >= COSINE * lighter)
+                    near_items.append(part[cell] * len(texts) + owner[query])
+                for both in np.unique(np.concatenate(near_items)).tolist():
+                    cell, item = divmod(both, len(texts))
+                    doc, start = int(cell_docs[cell]), starts[cell]
+                    if found.get((doc, item), 0.0) < 1.0:
+                        low = max(start - len(texts[item]), np.searchsorted(docs, doc))
+                        high = min(start + 2 * _CELL + len(texts[item]), np.searchsorted(docs, doc, "right"))
+                        share = _match(texts[item], terms[low:high], weights[texts[item] >> _SHIFT] > math.log(2))
+                        found[doc, item] = max(found.get((doc, item), 0.0), share)
             hits = [(doc, ids[item], share) for (doc, item), share in found.items() if share]
             doc, item, share = zip(*hits, strict=True) if hits else ((), (), ())
             columns = [rows.column(0).take(pa.array(doc, pa.int64())), pa.array(item, pa.int64()), pa.array(share, pa.float64())]

@@ -48,6 +48,19 @@ def test_finds_verbatim_and_reworded_items(spark):
     assert kept.columns == table.columns and kept.count() == len(texts) - len({d for d, _ in found})
 
 
+def test_finds_items_that_many_documents_quote(spark):
+    rng = random.Random(4)
+    items = [prose(rng, size) for size in (3, 19, 22, 25, 30, 35)]
+    texts, want = [], set()
+    for doc in range(600):
+        around = [[f"rare{rng.randrange(10**6)}" for _ in range(40)] for _ in range(2)]
+        if doc % 2:
+            want.add((doc, doc // 2 % len(items)))
+        texts.append(" ".join(around[0][doc % 17 :] + (items[doc // 2 % len(items)] if doc % 2 else []) + around[1]))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert want <= {(r["doc_id"], r["item_id"]) for r in benchmark_matches(documents(spark, texts), bench).collect()}
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert benchmark_matches(documents(spark, []), bench).count() == 0

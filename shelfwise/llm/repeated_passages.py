@@ -8,6 +8,8 @@ first in the corpus stays. Sorting every suffix of a large corpus together isn't
 2. Only anchors that occur at least twice can belong to a repeat. The text around them, and no other,
    is shuffled by anchor. Where a block of texts has the same piece of text again and again, only the
    first is compared with other blocks; a line that is everywhere doesn't flood its anchor's task.
+   An anchor with over FREQUENT pieces is dealt out further, by the bytes of each single window; only
+   windows that are repeated themselves, and the first of each in a block, are shuffled.
 3. There suffixes are sorted deep-shallow: the first bytes by multikey quicksort, eight bytes at a
    time; groups that still agree, which are mostly true repeats, by blind tries. A trie compares each
    suffix with one member of its group and branches where they first differ.
@@ -34,6 +36,7 @@ LENGTH = 100
 GRAM = 20
 SHALLOW = 16
 BIN_ROWS = 30_000
+FREQUENT = 10_000
 _VALUES = byte_values(3, lower=False)
 _PLACE_BITS = 30
 _MAP_BITS = 27
@@ -139,15 +142,33 @@ def _repeats(rows: pa.Table) -> pa.Table:
     return pa.concat_tables([found, again])
 
 
-def _anchor_counts(documents: DataFrame) -> DataFrame:
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = (hashes >> np.uint64(64 - _MAP_BITS)).astype(np.int64)
+    return bitmap[bit >> 3] >> (bit & 7) & 1 == 1
+
+
+def _windows(data: np.ndarray, docs: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Document, start and hash of each window of some runs."""
+    size = last - first + 1
+    places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    return np.repeat(docs, size), places, span_hashes(data, places, places + LENGTH, _VALUES)
+
+
+def _counts(documents: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
+    """How often each anchor occurs, or each window of the `frequent` anchors; and in how many blocks of texts."""
+    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_blocks(batches):
-            anchors = np.sort(_segments(data, offsets)[-1].view(np.int64))
-            new = np.flatnonzero(np.diff(anchors, prepend=anchors[:1] - 1))
-            columns = [pa.array(anchors[new]), pa.array(np.diff(np.append(new, len(anchors))))]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "n"])
+            docs, first, last, _, hashes = _segments(data, offsets)
+            if shared.value is not None:
+                often = _marked(shared.value, hashes)
+                hashes = _windows(data, docs[often], first[often], last[often])[-1]
+            anchors, times = np.unique(hashes.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(times)], ["anchor", "n"])
 
-    return documents.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = documents.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor")
+    return counts.agg(F.sum("n").alias("n"), F.count("*").alias("blocks"))
 
 
 def _bitmap(anchors: DataFrame) -> np.ndarray:
@@ -160,33 +181,58 @@ def _bitmap(anchors: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _pieces(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
+def _single_windows(
+    data: np.ndarray, ids: np.ndarray, windows: tuple[np.ndarray, ...]
+) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """The first of each class of equal windows: document, start and hash; and runs of the others: document, first and last start."""
+    order = np.lexsort((windows[1], ids[windows[0]]))
+    docs, places, hashes = (x[order] for x in windows)
+    later = np.zeros(len(docs), bool)
+    if len(docs):
+        later[:] = True
+        later[np.unique(equal_suffixes(data, places, _group(hashes)), return_index=True)[1]] = False
+    again = np.flatnonzero(later)
+    new = np.ones(len(again), bool)
+    new[1:] = (np.diff(again) > 1) | (np.diff(places[again]) != 1)
+    ends = np.append(np.flatnonzero(new)[1:], len(again))[: np.count_nonzero(new)] - 1
+    return (docs[~later], places[~later], hashes[~later]), (docs[again[new]], places[again[new]], places[again[ends]])
+
+
+def _pieces(documents: DataFrame, repeated: np.ndarray, frequent: np.ndarray, windows: np.ndarray) -> DataFrame:
     """Text around anchors that are probably repeated; skip: bytes from its start to the anchor.
 
-    The piece is null where the same one starts earlier in the same block of texts.
+    The piece is null where the same one starts earlier in the same block of texts. For `frequent` anchors
+    each piece is one of the `windows` that are probably repeated, and its own anchor.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(repeated)
+    shared = documents.sparkSession.sparkContext.broadcast((repeated, frequent, windows))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        repeated, frequent, windows = shared.value
         for rows, data, offsets in text_blocks(batches):
-            segments = _segments(data, offsets)
-            bit = (segments[-1] >> np.uint64(64 - _MAP_BITS)).astype(np.int64)
-            maybe = known[bit >> 3] >> (bit & 7) & 1 == 1
+            segments, all_ids = _segments(data, offsets), rows.column(0)
+            often = _marked(frequent, segments[-1])
+            single = _windows(data, *(x[often] for x in segments[:3]))
+            maybe = _marked(windows, single[-1])
+            ones, again = _single_windows(data, all_ids.to_numpy(), tuple(x[maybe] for x in single))
+            maybe = _marked(repeated, segments[-1]) & ~often
             docs, first, last, places, anchors = (x[maybe] for x in segments)
             text = data.tobytes()
             pieces = [text[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-            ids, skip, seen = rows.column(0).take(pa.array(docs)), (places - first).tolist(), set()
-            for i in np.lexsort((first, ids.to_numpy())).tolist():
+            skip, seen = (places - first).tolist(), set()
+            for i in np.lexsort((first, all_ids.take(pa.array(docs)).to_numpy())).tolist():
                 same = skip[i], pieces[i]
                 if same in seen:
                     pieces[i] = None
                 seen.add(same)
+            pieces += [text[a : a + LENGTH] for a in ones[1].tolist()] + [None] * len(again[0])
+            docs = np.concatenate([docs, ones[0], again[0]])
+            first, last = np.concatenate([first, ones[1], again[1]]), np.concatenate([last, ones[1], again[2]])
+            anchors = np.concatenate([anchors, ones[2], np.zeros(len(again[0]), np.uint64)])
             columns = [
                 pa.array(anchors.view(np.int64)),
-                ids,
+                all_ids.take(pa.array(docs)),
                 pa.array(first - offsets[docs]),
-                pa.array(skip, pa.int64()),
+                pa.array(skip + [0] * (len(docs) - len(skip)), pa.int64()),
                 pa.array(last - first + LENGTH),
                 pa.array(pieces, pa.binary()),
             ]
@@ -207,9 +253,15 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     firsts = digests.groupBy("a", "b", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = written(digests.join(firsts, ["a", "b", "size"]).where("doc_id != first").select("doc_id", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")))
     texts = rows_without(texts, copies.select("doc_id"), "doc_id")
-    repeated = written(_anchor_counts(texts).where("n > 1"))
-    total = repeated.agg(F.sum("n")).first()[0] or 0
-    pieces = _pieces(texts, _bitmap(repeated))
+    repeated = written(_counts(texts).where("n > 1"))
+    often = F.col("n") > FREQUENT
+    total, any_often = repeated.agg(F.sum(F.when(~often, F.col("n"))), F.count_if(often)).first()
+    total, frequent = total or 0, _bitmap(repeated.where(often))
+    windows = frequent
+    if any_often:
+        again = written(_counts(texts, frequent).where("n > 1"))
+        total, windows = total + (again.agg(F.sum("blocks")).first()[0] or 0), _bitmap(again)
+    pieces = _pieces(texts, _bitmap(repeated), frequent, windows)
     spread = F.when(F.col("piece").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("anchor"))
     bins = pieces.withColumn("bin", F.pmod(spread, F.lit(math.ceil((total + 1) / BIN_ROWS))))
     return bins.groupBy("bin").applyInArrow(_repeats, "doc_id long, begin long, end long").unionByName(copies)

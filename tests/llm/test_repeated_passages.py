@@ -4,8 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from corpus import ODD_TEXTS, documents, read_texts
+from pyspark.sql import functions as F
 
+from shelfwise.llm import repeated_passages
 from shelfwise.llm.repeated_passages import equal_suffixes, repeated_passage_removal, without_repeated_passages
 
 
@@ -35,7 +39,9 @@ def test_suffix_classes():
     assert len(set(zip(classes.tolist(), strings, strict=True))) == len(set(classes.tolist())) == len(set(strings))
 
 
-def test_equals_plain_version(spark):
+@pytest.mark.parametrize("frequent", [10_000, 3])
+def test_equals_plain_version(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
     rng = random.Random(5)
     prose = lambda n: "".join(rng.choice("abcde éü\n") for _ in range(n))
     shared, texts = [prose(n) for n in (99, 100, 101, 180, 700)], [*ODD_TEXTS, "ab" * 400, "漢字" * 60]
@@ -48,6 +54,22 @@ def test_equals_plain_version(spark):
     assert without_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_common_passage_between_differing_texts_is_dealt_out(spark, monkeypatch):
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = prose(150)
+    table = documents(spark, [prose(120) + shared + prose(120) for _ in range(1500)])
+
+    def count(rows):
+        compared = rows.num_rows - rows["piece"].null_count
+        return pa.table({"doc_id": [compared], "begin": [0], "end": [0]})
+
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 100, raising=False)
+    monkeypatch.setattr(repeated_passages, "BIN_ROWS", 100)
+    monkeypatch.setattr(repeated_passages, "_repeats", count)
+    assert repeated_passages.repeated_ranges(table).agg(F.max("doc_id")).first()[0] < 500
+
+
 def test_whole_tables(spark, data_root):
     for name in ("sf0.01", "odd"):
         _, texts = read_texts(spark, f"{data_root}/{name}")

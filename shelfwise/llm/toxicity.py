@@ -2,7 +2,9 @@
 
 Beside a weight, every term has a few factors; the products of two terms' factors say how much more,
 or less, toxic they make a text together than each does alone, as with an insult and the name of a
-group. Factors are learned only for terms that have a weight, so neutral words add nothing.
+group. Every frequent term can have factors, also one that is as common in clean texts and so has no
+weight. They are learned after the weights, from what these leave unexplained. The products are divided
+by the root of the number of terms, so long texts gather no noise from their many pairs.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from shelfwise.llm.terms import MAX_LABELLED, FollowTheLeader, held_out, labelle
 
 TOXIC = 0.5
 FACTORS = 4
+FACTOR_PASSES = 6
+LEARNED = 0.2  # shorter factors have hardly moved from their random start
 
 
 def _interactions(factors: np.ndarray) -> tuple[float, np.ndarray]:
@@ -25,11 +29,10 @@ def _interactions(factors: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 class ToxicityModel:
-    """A bias, and the numbers, weights and factors of the hashed terms that matter."""
+    """A bias, and the numbers, weights and factors of the frequent hashed terms."""
 
     def __init__(self, bias: float, terms: np.ndarray, weights: np.ndarray, factors: np.ndarray):
-        used = weights != 0
-        self.bias, self.terms, self.weights, self.factors = bias, terms[used], weights[used], factors[used]
+        self.bias, self.terms, self.weights, self.factors = bias, terms, weights, factors
 
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED, passes: int = 4, seed: int = 0):
@@ -40,22 +43,26 @@ class ToxicityModel:
         numbers, texts, targets = labelled_terms(documents, labels, False, limit)
         rng = np.random.default_rng(seed)
         leader, bias = FollowTheLeader(len(numbers), rate=1.0, l1=10.0, l2=0.1), 0.0
-        factors = rng.normal(0, 0.05, (len(numbers), FACTORS))
+        factors = rng.normal(0, 0.02, (len(numbers), FACTORS))
         squares = np.ones(len(numbers))
-        for _ in range(passes):
+        for turn in range(passes + FACTOR_PASSES):
             for i in rng.permutation(len(texts)):
                 terms = texts[i]
                 weights = leader.weights(terms)
-                active = terms[weights != 0]
-                held = factors[active]
-                pairs, total = _interactions(held)
+                paired = turn >= passes and len(terms) > 1
+                pairs = 0.0
+                if paired:
+                    held, share = factors[terms], len(terms) ** -0.5
+                    pairs, total = _interactions(held)
+                    pairs *= share
                 error = float(sigmoid(bias + weights.sum() + pairs)) - targets[i]
                 leader.learn(terms, weights, error)
                 bias -= 0.01 * error
-                if len(active) > 1:
-                    slope = error * (total - held) + 0.01 * held
-                    squares[active] += (slope * slope).sum(1)
-                    factors[active] = held - 0.05 * slope / np.sqrt(squares[active])[:, None]
+                if paired:
+                    slope = error * share * (total - held) + 0.001 * held
+                    squares[terms] += (slope * slope).sum(1)
+                    factors[terms] = held - 0.1 * slope / np.sqrt(squares[terms])[:, None]
+        factors[np.linalg.norm(factors, axis=1) < LEARNED] = 0
         return cls(bias, numbers, leader.weights(), factors)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -64,9 +71,10 @@ class ToxicityModel:
 
         def score(docs: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
             sums = bias + np.bincount(docs, weights[terms], count)
+            share = 0.5 / np.sqrt(np.maximum(np.bincount(docs, minlength=count), 1))
             for factor in factors.T:
                 held = factor[terms]
-                sums += 0.5 * (np.bincount(docs, held, count) ** 2 - np.bincount(docs, held * held, count))
+                sums += share * (np.bincount(docs, held, count) ** 2 - np.bincount(docs, held * held, count))
             return sigmoid(sums)
 
         return scored(documents, score, self.terms, False)

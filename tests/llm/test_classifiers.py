@@ -34,6 +34,17 @@ def test_learns_a_word(spark, model):
     assert all((scores[i] > 0.5) == (i % 3 == 0) for i in range(300, 400))
 
 
+def test_learns_a_pair_of_neutral_words(spark):
+    """Each of the four words is as common in clean as in toxic texts; only two of their pairs are toxic."""
+    rng = np.random.default_rng(2)
+    pairs = ["alpha gamma", "alpha delta", "beta gamma", "beta delta"]
+    texts = [" ".join(rng.permutation([*(f"w{x}" for x in rng.integers(0, 300, 20)), *pairs[i % 4].split()])) for i in range(1500)]
+    table, toxic = documents(spark, texts), [int(i % 4 in (0, 3)) for i in range(1500)]
+    model = toxicity.ToxicityModel.fit(table, labels(spark, enumerate(toxic[:1200])))
+    scores = {r["doc_id"]: r["score"] for r in model.score(table).collect()}
+    assert np.mean([(scores[i] > 0.5) == toxic[i] for i in range(1200, 1500)]) > 0.95
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_empty_tables(spark, model):
     fitted = model.fit(documents(spark, ["a b"]), labels(spark, []))

@@ -4,9 +4,9 @@ A vocabulary of byte strings is written in the library's alphabet, which has a p
 for each byte. The ranks of the vocabulary say which pair of neighbours is merged first, and any pair
 that forms a token can be merged.
 
-A token never holds white space behind another character, so a text can be cut in front of white space
-without a change of its tokens. Each batch is cut into such pieces and the library sees every distinct
-piece once; a text of any length is handled in pieces as well.
+A token never holds white space behind another character, nor anything else behind a letter, so a text
+can be cut there without a change of its tokens. Each batch is cut into such pieces and the library sees
+every distinct piece once; a text of any length is handled in pieces as well.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -28,8 +29,15 @@ from shelfwise.llm.text import IS_SPACE, text_blocks
 #: Splits a text into contractions, words, numbers, other characters and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-_SOLID = np.zeros(256, bool)
-_SOLID[0x21:0x7F] = True
+BLOCK_BYTES = 1 << 23  # text in which the library sees no piece twice
+_PIECES = 1 << 14  # pieces that the library encodes at a time
+
+# Kinds of bytes between which a text can be cut.
+_SPACE, _LETTER, _SIGN, _LEAD = 1, 2, 3, 4
+_KINDS = np.where(IS_SPACE, _SPACE, 0).astype(np.uint8)
+_KINDS[0x21:0x7F] = _SIGN
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+_KINDS[0xC3:0xE0] = _LEAD  # begins a character of two bytes that isn't white space
 
 
 def byte_characters() -> dict[int, str]:
@@ -63,13 +71,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def selected(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices values[offsets[i]:offsets[i + 1]] for each i of `which`, end to end, and their offsets."""
-    sizes = (offsets[1:] - offsets[:-1])[which]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.repeat(offsets[which] - ends[:-1], sizes) + np.arange(ends[-1])], ends
-
-
 @lru_cache(maxsize=4)
 def _loaded(stored: str) -> Tokenizer:
     """The tokenizer of a Python worker, which later tasks of the worker use again."""
@@ -78,9 +79,34 @@ def _loaded(stored: str) -> Tokenizer:
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where to cut texts: at their ends, and between a printable ASCII character and white space."""
-    cuts = np.flatnonzero(_SOLID[data[:-1]] & IS_SPACE[data[1:]]) + 1
-    return np.union1d(offsets, cuts)
+    """Where to cut texts: at their ends, in front of white space, and between a letter and a sign.
+
+    Only ASCII white space, letters and signs are looked for. What stands before white space must not
+    be white space of another script, so it is an ASCII character or one of two bytes.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    solid = (before == _LETTER) | (before == _SIGN)
+    solid[1:] |= kinds[:-2] == _LEAD
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (solid & (after == _SPACE)) | ((before == _LETTER) & (after == _SIGN))
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
+def _encoded_pieces(library: Tokenizer, pieces: list[str], offsets: bool) -> list[pa.ListArray]:
+    """The ids of each piece, and with `offsets` the first and last characters that they cover."""
+    sizes, columns = [], [[] for _ in range(3 if offsets else 1)]
+    for first in range(0, len(pieces), _PIECES):
+        encodings = library.encode_batch(pieces[first : first + _PIECES], add_special_tokens=False)
+        sizes.extend(map(len, encodings))
+        columns[0].append(np.fromiter(chain.from_iterable(e.ids for e in encodings), np.int32))
+        if offsets:
+            covered = np.array([*chain.from_iterable(e.offsets for e in encodings)], np.int32).reshape(-1, 2)
+            columns[1].append(covered[:, 0])
+            columns[2].append(covered[:, 1])
+    starts = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return [pa.ListArray.from_arrays(starts, np.concatenate(c) if c else np.zeros(0, np.int32)) for c in columns]
 
 
 def encoded(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
@@ -94,26 +120,21 @@ def encoded(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _loaded(shared.value)
-        for rows, data, bounds in text_blocks(batches):
+        for rows, data, bounds in text_blocks(batches, limit=BLOCK_BYTES):
             cuts = _pieces(data, bounds)
             pieces = pa.Array.from_buffers(
                 pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
             ).dictionary_encode()
-            encodings = library.encode_batch(pieces.dictionary.to_pylist(), add_special_tokens=False)
-            sizes = np.concatenate([[0], np.cumsum([len(e) for e in encodings])]).astype(np.int64)
-            flat = lambda lists: np.fromiter(chain.from_iterable(lists), np.int32, sizes[-1])
-            which = pieces.indices.to_numpy()
-            ids, ends = selected(flat(e.ids for e in encodings), sizes, which)
-            tokens = pa.array(ends[np.searchsorted(cuts, bounds)], pa.int32())
-            columns = [ids]
+            found = [lists.take(pieces.indices) for lists in _encoded_pieces(library, pieces.dictionary.to_pylist(), offsets)]
+            ends = found[0].offsets.to_numpy()  # tokens before each piece
+            columns = [lists.flatten() for lists in found]
             if offsets:
                 before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 shift = before[cuts[:-1]] - before[bounds[np.searchsorted(bounds, cuts[:-1], "right") - 1]]
-                for side in (0, 1):
-                    inside, _ = selected(flat((o[side] for o in e.offsets) for e in encodings), sizes, which)
-                    columns.append((inside + np.repeat(shift, np.diff(ends))).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(tokens, pa.array(c)) for c in columns]
-            yield pa.RecordBatch.from_arrays([rows.column(0), *lists], names)
+                shift = np.repeat(shift, np.diff(ends)).astype(np.int32)
+                columns[1:] = [pa.array(c.to_numpy() + shift) for c in columns[1:]]
+            tokens = pa.array(ends[np.searchsorted(cuts, bounds)])
+            yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.ListArray.from_arrays(tokens, c) for c in columns)], names)
 
     names = ["doc_id", "ids", *(["starts", "ends"] if offsets else [])]
     schema = "doc_id long, " + ", ".join(f"{name} array<int>" for name in names[1:])
@@ -128,25 +149,24 @@ def decoded(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     of_character = {character: byte for byte, character in byte_characters().items()}
     spelled = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values(), default=-1) + 1)]
-    table = np.frombuffer(bytes(of_character[c] for c in chain.from_iterable(spelled)), np.uint8)
-    starts = np.concatenate([[0], np.cumsum([len(s) for s in spelled]), [len(table)]]).astype(np.int64)
-    shared = tokens.sparkSession.sparkContext.broadcast((table, starts))  # as small as the vocabulary
+    table = pa.array([bytes(map(of_character.get, token)) for token in spelled], pa.large_binary())
+    shared = tokens.sparkSession.sparkContext.broadcast(table)  # as small as the vocabulary
     others = [c for c in tokens.columns if c not in ("ids", "bytes")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, starts = shared.value
-        unknown = len(starts) - 2
+        table = shared.value
         for batch in batches:
             lists = batch.column(len(others))
+            ids = lists.flatten()
+            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
+            pieces = table.take(pc.if_else(known, ids, None))  # their bytes lie end to end
+            ends = np.frombuffer(pieces.buffers()[1], np.int64)
             sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-            text, ends = selected(table, starts, ids)
             bounds = ends[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
-            decoded = pa.Array.from_buffers(
-                pa.large_binary(), len(batch), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text)]
+            texts = pa.Array.from_buffers(
+                pa.large_binary(), len(batch), [None, pa.py_buffer(bounds), pieces.buffers()[2]]
             ).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], decoded], [*others, "bytes"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*others, "bytes"])
 
     schema = tokens.select(*others).schema.add("bytes", "binary")
     return tokens.select(*others, "ids").mapInArrow(decode, schema)

@@ -8,31 +8,17 @@ from shelfwise.functions.labels import (
     row_tier,
     status_count,
 )
-from shelfwise.functions.metrics import (
-    days_of_supply,
-    forecast_variance,
-    growth_pct,
-    inventory_status,
-    price_vs_competitor,
-    revenue,
-    sell_through_rate,
-    whole,
-)
+from shelfwise.functions.metrics import growth_pct, inventory_status, whole
 from shelfwise.functions.text import title_case, trim_spaces
 
 __all__ = [
     "allocation_priority",
-    "days_of_supply",
     "exception_flag",
-    "forecast_variance",
     "growth_pct",
     "inventory_status",
     "month_start",
     "performance_tier",
-    "price_vs_competitor",
-    "revenue",
     "row_tier",
-    "sell_through_rate",
     "status_count",
     "title_case",
     "trim_spaces",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def month_start(d: Column) -> Column:
@@ -21,4 +21,4 @@ def week_start(d: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone is."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

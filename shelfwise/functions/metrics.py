@@ -1,13 +1,4 @@
-"""Row-level business metrics.
-
-The metrics follow decimal SQL semantics exactly.  Every operand first goes
-through ``whole()`` (a cast to ``DECIMAL(10,0)``, i.e. rounded half away from
-zero to a whole number), so prices and forecasts lose their cents inside the
-metrics.  ``cents=True`` swaps that for a cast to ``DECIMAL(10,2)``, keeping
-cents.  Spark's decimal division fixes the scale of each quotient (12 places
-for sell-through, 11 for the other ratios) before the ``* 100`` / ``* 7``
-scaling, and ``round`` is half-up, so results are reproducible to the cent.
-"""
+"""Building blocks of the business metrics: rounding of operands, stock status and growth."""
 
 from __future__ import annotations
 
@@ -23,46 +14,6 @@ def whole(c: Column, cents: bool = False) -> Column:
     return c.cast(T.DecimalType(10, 2) if cents else T.DecimalType(10, 0))
 
 
-def _nullif_zero(c: Column) -> Column:
-    return F.nullif(c, F.lit(0))
-
-
-def revenue(sold: Column, price: Column, discount: Column, cents: bool = False) -> Column:
-    """Units sold x price x (1 - discount/100), rounded to 2 places.
-
-    ``discount`` is a whole percent.  A NULL operand gives NULL."""
-    return F.round(
-        whole(sold, cents) * whole(price, cents) * (F.lit(1) - whole(discount, cents) / F.lit(100)),
-        2,
-    )
-
-
-def sell_through_rate(sold: Column, inventory: Column, cents: bool = False) -> Column:
-    """Units sold / (units sold + inventory) x 100, 2 places; NULL when the sum is 0."""
-    s = whole(sold, cents)
-    return F.round(s / _nullif_zero(s + whole(inventory, cents)) * F.lit(100), 2)
-
-
-def days_of_supply(
-    inventory: Column, sold: Column, cents: bool = False, period_days: int = config.PERIOD_DAYS
-) -> Column:
-    """Inventory / units sold x ``period_days``, 1 place; NULL when nothing sold."""
-    return F.when(sold.cast("int") == 0, F.lit(None)).otherwise(
-        F.round(whole(inventory, cents) / whole(sold, cents) * F.lit(period_days), 1)
-    )
-
-
-def forecast_variance(sold: Column, forecast: Column, cents: bool = False) -> Column:
-    """(Units sold - forecast) / forecast x 100, 2 places; NULL when the forecast rounds to 0."""
-    f = whole(forecast, cents)
-    return F.round((whole(sold, cents) - f) / _nullif_zero(f) * F.lit(100), 2)
-
-
-def price_vs_competitor(price: Column, competitor: Column, cents: bool = False) -> Column:
-    """Own price minus competitor price; positive means we are dearer."""
-    return F.round(whole(price, cents) - whole(competitor, cents), 2)
-
-
 def inventory_status(sold: Column, inventory: Column, rate: Column) -> Column:
     """Stock status of one row; the first matching rule wins and NULL never matches.
 
@@ -82,4 +33,4 @@ def growth_pct(current: Column, previous: Column) -> Column:
 
     NULL when ``previous`` is NULL or 0.  For two ``DECIMAL(38,2)`` sums Spark
     holds the quotient at 6 places before scaling."""
-    return F.round((current - previous) / _nullif_zero(previous) * F.lit(100), 2).cast("double")
+    return F.round((current - previous) / F.nullif(previous, F.lit(0)) * F.lit(100), 2).cast("double")

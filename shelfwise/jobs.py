@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import config
-from shelfwise.operators import approx, cleaning, deliveries, forecasting, kpis, quality, reports
+from shelfwise.operators import (
+    approx,
+    cleaning,
+    deliveries,
+    forecasting,
+    kpis,
+    pricing,
+    quality,
+    reports,
+    slicers,
+    transfers,
+)
 from shelfwise.plans import refresh
 from shelfwise.sources import landing
 from shelfwise.sources.feed import feed_state, read_feed, read_table
@@ -153,6 +164,10 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_rows(read_feed(spark, data_dir))
 
 
+def month_close_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.month_close_drift(read_feed(spark, data_dir))
+
+
 def dimension_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dimension_spelling_audit(read_feed(spark, data_dir))
 
@@ -320,6 +335,20 @@ def days_of_supply_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.days_of_supply_by_region(_kpi(spark, data_dir))
 
 
+def dashboard_slicer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slicers.slicer_measures(_clean(spark, data_dir))
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move between stores, from the latest delivered figures."""
+    latest = deliveries.latest_per_key(read_feed(spark, data_dir))
+    return transfers.stock_transfers(cleaning.clean_inventory(latest))
+
+
+def price_response_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_response(_clean(spark, data_dir))
+
+
 def forecast_accuracy_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast_accuracy_by_store_month(_clean(spark, data_dir))
 

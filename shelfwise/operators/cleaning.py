@@ -7,6 +7,8 @@ fused into any downstream aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,21 +74,24 @@ def _cents_ratio(num: Column, den: Column, places: int) -> Column:
     return F.round(num / den, places)
 
 
-def clean_inventory(feed: DataFrame, cents: bool = False, period_days: int = config.PERIOD_DAYS) -> DataFrame:
+def clean_inventory(
+    feed: DataFrame, cents: bool = False, period_days: int = config.PERIOD_DAYS, carry: Sequence[str] = ()
+) -> DataFrame:
     """Clean the feed and add the six row metrics.
 
     Keeps rows passing ``keep_predicate``; repeats stay.  IDs, weather and
     season are space-trimmed; category and region are trimmed and
     title-cased; forecast and prices become ``DECIMAL(10,2)``.  Metrics use
     the raw values rounded to whole numbers (to cents with ``cents=True``).
+    ``carry`` names feed columns to keep as they are behind the cleaned ones.
 
     The work is staged: operands are rounded once, metrics are computed from
     those, and the status reads the finished sell-through, so each generated
     expression stays small and nothing is evaluated twice."""
-    return add_metrics(standardise(feed, cents), cents, period_days)
+    return add_metrics(standardise(feed, cents, carry), cents, period_days, carry)
 
 
-def standardise(feed: DataFrame, cents: bool = False) -> DataFrame:
+def standardise(feed: DataFrame, cents: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """The filter and column standardisation of the cleaning, plus the rounded
     metric operands (``_sold``, ``_inv``, ``_price``, ``_disc``, ``_fc``, ``_comp``)."""
     dec2 = T.DecimalType(10, 2)
@@ -113,11 +118,17 @@ def standardise(feed: DataFrame, cents: bool = False) -> DataFrame:
         m.whole(F.col("Discount"), cents).alias("_disc"),
         m.whole(F.col("Demand_Forecast"), cents).alias("_fc"),
         m.whole(F.col("Competitor_Pricing"), cents).alias("_comp"),
+        *carry,
     )
 
 
-def add_metrics(standardised: DataFrame, cents: bool = False, period_days: int = config.PERIOD_DAYS) -> DataFrame:
-    """Add the six row metrics to the output of ``standardise``."""
+def add_metrics(
+    standardised: DataFrame, cents: bool = False, period_days: int = config.PERIOD_DAYS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add the six row metrics to the output of ``standardise``.
+
+    Decimal division holds each quotient at 12 places (sell-through) or 11 before it is scaled and
+    rounded half-up, so results are exact and reproducible."""
     sold, inv = F.col("_sold"), F.col("_inv")
     price, disc, fc, comp = F.col("_price"), F.col("_disc"), F.col("_fc"), F.col("_comp")
     # Units are whole numbers, so their whole-number operands are exact in both
@@ -138,6 +149,7 @@ def add_metrics(standardised: DataFrame, cents: bool = False, period_days: int =
         dos.alias("days_of_supply"),
         var.alias("actual_vs_forecast_pct"),
         F.round(price - comp, 2).alias("price_vs_competitor"),
+        *carry,
     )
     out = metrics.select(
         *base,
@@ -149,6 +161,7 @@ def add_metrics(standardised: DataFrame, cents: bool = False, period_days: int =
         m.inventory_status(F.col("units_sold"), F.col("inventory_level"), F.col("sell_through_rate")).alias(
             "inventory_status"
         ),
+        *carry,
     )
     if cents:
         # Pin the metric types of the cents variant to those of the whole-unit
@@ -157,7 +170,8 @@ def add_metrics(standardised: DataFrame, cents: bool = False, period_days: int =
             *[
                 F.col(c).cast(CENTS_METRIC_TYPES[c]).alias(c) if c in CENTS_METRIC_TYPES else F.col(c)
                 for c in CLEAN_COLUMNS
-            ]
+            ],
+            *carry,
         )
     return out
 

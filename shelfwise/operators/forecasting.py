@@ -73,7 +73,8 @@ def demand_forecast_model(clean: DataFrame, holdout_days: int = 56) -> DataFrame
     from it.  A distributed linear regression (MLlib) is fitted per row on
     the order, forecast, stock, promotion and price columns plus the
     store-product's training mean of daily units; row predictions are summed
-    per (store, product, date) and floored at 0."""
+    per (store, product, date) and floored at 0.  Without any day before the
+    window there is nothing to learn from, and every prediction is 0."""
     keyed = clean.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     latest = clean.agg(F.max("sale_date").alias("d")).first()["d"]
     if latest is None:
@@ -84,7 +85,11 @@ def demand_forecast_model(clean: DataFrame, holdout_days: int = 56) -> DataFrame
 
     daily = train.groupBy("store_id", "product_id", "sale_date").agg(F.sum("units_sold").alias("units"))
     store_means = daily.groupBy("store_id", "product_id").agg(F.avg("units").alias("sp_mean"))
-    overall = daily.agg(F.avg("units").alias("m")).first()["m"] or 0.0
+    overall = daily.agg(F.avg("units").alias("m")).first()["m"]
+    if overall is None:
+        return holdout.groupBy("store_id", "product_id", "sale_date").agg(
+            F.sum("units_sold").alias("actual_units"), F.lit(0.0).alias("predicted_units")
+        )
 
     cols = ["sp_mean"] + [f"f_{c}" for c in _NUMERIC_FEATURES] + [f"has_{c}" for c in _NUMERIC_FEATURES]
     model = Pipeline(

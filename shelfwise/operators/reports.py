@@ -87,18 +87,20 @@ def top_category_growth(trend: DataFrame, n: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- measures
 
 
-def stores_need_attention(kpi: DataFrame, ok_tiers: Sequence[str] = (config.HEALTHY,)) -> DataFrame:
-    """Distinct stores with any month whose tier is outside ``ok_tiers``.
+def stores_need_attention(
+    kpi: DataFrame, ok_tiers: Sequence[str] = (config.HEALTHY,), by: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``by`` group, by default over all: distinct stores with any month whose tier is outside ``ok_tiers``.
 
     The default accepts only a tier named Healthy, which no scorecard tier is
     called, so every store counts; pass e.g. ``("High Performer", "On Track")``."""
     flagged = F.when(~F.col("performance_tier").isin(*ok_tiers), F.col("store_id"))
-    return kpi.agg(F.count_distinct(flagged).alias("stores_need_attention"))
+    return kpi.groupBy(*by).agg(F.count_distinct(flagged).alias("stores_need_attention"))
 
 
-def weighted_sell_through(clean: DataFrame) -> DataFrame:
-    """Volume-weighted sell-through per (region, sales_month): sums, not row ratios."""
-    agg = clean.groupBy("region", month_start(F.col("sale_date")).alias("sales_month")).agg(
+def weighted_sell_through(clean: DataFrame, by: Sequence[str] = ("region", "sales_month")) -> DataFrame:
+    """Volume-weighted sell-through per ``by`` group: sums, not row ratios."""
+    agg = clean.withColumn("sales_month", month_start(F.col("sale_date"))).groupBy(*by).agg(
         F.sum("units_sold").alias("units_sold_total"),
         F.sum("inventory_level").alias("inventory_total"),
     )

@@ -9,6 +9,8 @@ return the published table.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ from shelfwise.operators import (
     slicers,
     transfers,
 )
-from shelfwise.plans import refresh
-from shelfwise.sources import landing
+from shelfwise.plans import refresh, views
+from shelfwise.sources import clustering, landing
 from shelfwise.sources.feed import feed_state, read_feed, read_table
 from shelfwise.sources.tables import CLEAN, RAW, Lake, checkpoint_root
 
@@ -55,6 +57,13 @@ def inventory_clean_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.publish_clean(Lake(spark), read_feed(spark, data_dir))
 
 
+def clustered_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned table in a layout for filters on store, date or category, and report how
+    much of it each of these filters reads."""
+    table = refresh.publish_clustered_clean(Lake(spark), read_feed(spark, data_dir))
+    return clustering.filter_reads(table, refresh.CLEAN_LAYOUT)
+
+
 def inventory_clean_keep_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cents-keeping variant of the cleaned table and return it."""
     return refresh.publish_clean(Lake(spark), read_feed(spark, data_dir), cents=True, name="inventory_cleaned_cents")
@@ -90,9 +99,23 @@ def store_kpi_from_published_clean(spark: SparkSession, data_dir: str) -> DataFr
     if its newest version was not made from the feed's present files."""
     lake = Lake(spark)
     state = feed_state(spark, data_dir)
-    if not lake.exists(CLEAN, refresh.CLEAN_TABLE, origin=state):
-        refresh.publish_clean(lake, read_feed(spark, data_dir), origin=state)
-    return kpis.store_kpi(lake.scan(CLEAN, refresh.CLEAN_TABLE))
+    clean = lake.made_from(CLEAN, refresh.CLEAN_TABLE, state)
+    if clean is None:
+        clean = refresh.publish_clean(lake, read_feed(spark, data_dir), origin=state)
+    return kpis.store_kpi(clean)
+
+
+def live_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue of the KPI views over the cleaned table of all deliveries, and again after the
+    latest figures of each store, product and day have replaced that table."""
+    lake = Lake(spark)
+    feed = read_feed(spark, data_dir)
+    refresh.publish_clean(lake, feed)
+    views.define_views(lake)
+    checkpoint_root(spark)
+    delivered = views.view_totals(lake, "delivered").checkpoint()  # read before the table is replaced
+    refresh.publish_clean(lake, deliveries.latest_per_key(feed))
+    return delivered.unionByName(views.view_totals(lake, "latest"))
 
 
 def pending_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +126,8 @@ def pending_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     pending = raw_feed_ingest(spark, data_dir).join(feed.select("source_file").distinct(), "source_file", "left_anti")
     columns = config.FEED_COLUMNS
     raw = refresh.publish_raw(lake, feed.select(*columns).unionByName(pending.select(*columns)))
-    return refresh.publish_views(lake, refresh.publish_clean(lake, raw))["store_kpi"]
+    refresh.publish_clean(lake, raw)
+    return refresh.publish_views(lake)["store_kpi"]
 
 
 # ---------------------------------------------------------------- landing files and deliveries
@@ -141,11 +165,12 @@ def landing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def restated_rows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the latest delivered rows of each (Date, Store_ID, Product_ID) as
-    ``bronze.raw_inventory_latest``.  To merge later deliveries into a table
-    that is kept, use ``deliveries.upsert_latest``."""
-    latest = deliveries.latest_per_key(read_feed(spark, data_dir))
-    return Lake(spark).publish(latest, RAW, "raw_inventory_latest")
+    """Merge the feed into the table of the latest delivered rows per (Date, Store_ID, Product_ID).
+
+    Each feed folder has a table of its own, which later runs bring up to date: only months with newer
+    rows are rewritten."""
+    feed = data_dir.rstrip("/").encode()
+    return deliveries.upsert_latest(Lake(spark), read_feed(spark, data_dir), f"raw_latest_{md5(feed).hexdigest()[:12]}")
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ return the published table.
 
 from __future__ import annotations
 
-from hashlib import md5
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from shelfwise.operators import (
     forecasting,
     kpis,
     pricing,
+    profiles,
     quality,
     reports,
     slicers,
@@ -165,12 +164,9 @@ def landing_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def restated_rows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the table of the latest delivered rows per (Date, Store_ID, Product_ID).
-
-    Each feed folder has a table of its own, which later runs bring up to date: only months with newer
-    rows are rewritten."""
-    feed = data_dir.rstrip("/").encode()
-    return deliveries.upsert_latest(Lake(spark), read_feed(spark, data_dir), f"raw_latest_{md5(feed).hexdigest()[:12]}")
+    """Merge the feed into ``bronze.raw_inventory_latest``, the latest delivered rows per (Date, Store_ID,
+    Product_ID).  Later runs take in new deliveries only and rewrite the months that these change."""
+    return deliveries.follow_feed(Lake(spark), read_feed(spark, data_dir), "raw_inventory_latest")
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +204,12 @@ def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_profile(read_feed(spark, data_dir))
 
 
+def delivery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the feed per month of arrival and to date, from the stored summaries of its files."""
+    summaries = profiles.update_summaries(Lake(spark), read_feed(spark, data_dir), "file_summaries")
+    return profiles.monthly_profile(summaries)
+
+
 def region_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.region_breakdown(read_feed(spark, data_dir))
 

@@ -23,6 +23,7 @@ from shelfwise.functions.labels import severity
 from shelfwise.operators.cleaning import CLEAN_FILTER_SQL, title_case_sql
 from shelfwise.operators.kpis import EXCEPTION_KEYS, STORE_KPI_COLUMNS, inventory_exceptions
 from shelfwise.operators.quality import dec_mean, ranking_mean
+from shelfwise.operators.ranks import with_rank
 from shelfwise.sources.tables import checkpoint_root
 
 _EXACT = T.DecimalType(24, 2)
@@ -280,12 +281,8 @@ def _priority_out(df: DataFrame) -> DataFrame:
 
 
 def store_allocation_ranking(exc: DataFrame) -> DataFrame:
-    """Every store ranked by mean allocation priority (1 = highest), gap-free.
-
-    The rank is a global order over one row per store, so its window holds
-    as many rows as there are stores."""
-    ranked = _store_priority(exc).withColumn("rank", F.row_number().over(Window.orderBy(*_priority_order())))
-    return _priority_out(ranked)
+    """Every store ranked by mean allocation priority (1 = highest), gap-free."""
+    return _priority_out(with_rank(_store_priority(exc), *_priority_order()))
 
 
 def top_priority_stores(exc: DataFrame, n: int = 10) -> DataFrame:

@@ -31,6 +31,7 @@ KPI = "gold"
 
 _VIEW = "view"  # mark of versions that hold the SQL of a view
 _PART = "part"  # folder names of the parts of a table
+_WHOLE = "whole"  # mark of versions that replace all parts before them
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -133,20 +134,24 @@ class Lake:
         self._register(layer, name, path)
         return self.spark.read.parquet(path)
 
-    def publish_parts(self, df: DataFrame, layer: str, name: str, part: Column) -> DataFrame:
+    def publish_parts(self, df: DataFrame, layer: str, name: str, part: Column, whole: bool = False) -> DataFrame:
         """Replace the parts of a table that ``df`` has rows for; all others keep their files.
 
-        ``part`` gives each row's part, such as its month.  Returns the whole table."""
+        ``part`` gives each row's part, such as its month.  With ``whole``, ``df`` replaces all parts.
+        Returns the whole table."""
         # Rebalancing gives a small part one file and splits a large one over many tasks.
         rows = df.withColumn(_PART, part.cast("string")).hint("rebalance", _PART)
-        rows.write.partitionBy(_PART).parquet(self._new_version(layer, name))
-        return self.scan_parts(layer, name)
+        rows.write.partitionBy(_PART).parquet(self._new_version(layer, name, _WHOLE if whole else ""))
+        table = self.scan_parts(layer, name)
+        return df.limit(0) if table is None else table
 
     def part_folders(self, layer: str, name: str) -> dict[str, str]:
         """The newest complete folder of each part of a table."""
+        versions = self._complete(layer, name)
+        first = max((n for n, path in enumerate(versions) if path.endswith(f"_{_WHOLE}")), default=0)
         return {
             folder.removeprefix(f"{_PART}="): f"{path}/{folder}"
-            for path in self._complete(layer, name)
+            for path in versions[first:]
             for folder in self._folders(path)
             if folder.startswith(f"{_PART}=")
         }

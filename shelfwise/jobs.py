@@ -26,7 +26,7 @@ from shelfwise.operators import (
     slicers,
     transfers,
 )
-from shelfwise.plans import refresh, views
+from shelfwise.plans import current, refresh, views
 from shelfwise.sources import clustering, landing
 from shelfwise.sources.feed import feed_state, read_feed, read_table
 from shelfwise.sources.tables import CLEAN, RAW, Lake, checkpoint_root
@@ -104,6 +104,13 @@ def store_kpi_from_published_clean(spark: SparkSession, data_dir: str) -> DataFr
     return kpis.store_kpi(clean)
 
 
+def exception_flag_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the feed's new deliveries and return each group's exception flag, and since when it has it."""
+    lake, feed = Lake(spark), read_feed(spark, data_dir)
+    current.category_trends_current(lake, feed)
+    return current.exception_flags(lake, feed)
+
+
 def live_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue of the KPI views over the cleaned table of all deliveries, and again after the
     latest figures of each store, product and day have replaced that table."""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfwise import config
 from shelfwise.functions.dates import month_start
-from shelfwise.functions.labels import exception_flag, performance_tier
+from shelfwise.functions.labels import performance_tier
+from shelfwise.operators.health import flag_of_sums, health_sums, mean_of, merged_sums
 from shelfwise.operators.kpis import EXCEPTION_KEYS
 from shelfwise.sources.tables import checkpoint_root
 
@@ -30,18 +31,6 @@ _FLAG_COUNTS = {
     "slow_mover_count": config.SLOW_MOVING,
     "stockout_count": config.STOCKOUT,
 }
-#: Decimal places of the mean of each metric that the flags and tiers look at.
-_MEAN_PLACES = {"sell_through_rate": 6, "days_of_supply": 5, "actual_vs_forecast_pct": 6}
-
-
-def _mean(metric: str) -> Column:
-    """Mean of a metric from merged sums and counts; NULL where it has no value."""
-    return F.round(F.col(f"{metric}_sum") / F.nullif(F.col(f"{metric}_n"), F.lit(0)), _MEAN_PLACES[metric])
-
-
-def _merged(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = [c for c in partial.columns if c not in (*EXCEPTION_KEYS, "sales_month")]
-    return partial.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def _sliced(rows: DataFrame, with_slicer: str, used: bool, *measures: Column) -> DataFrame:
@@ -61,27 +50,21 @@ def slicer_measures(clean: DataFrame, ok_tiers: Sequence[str] = (config.HEALTHY,
     columns of unused slicers are NULL.  Each row has what the measures give for the rows of its slice
     alone: stores with a month whose tier is outside ``ok_tiers``, sell-through weighted by volume, and
     store-product groups flagged as overstocked, slow moving and stocked out.  No rows give no rows."""
-    partial = clean.groupBy(*EXCEPTION_KEYS, month_start(F.col("sale_date")).alias("sales_month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("units_sold").alias("units"),
-        F.sum("inventory_level").alias("stock"),
-        *[F.sum(m).alias(f"{m}_sum") for m in _MEAN_PLACES],
-        *[F.count(m).alias(f"{m}_n") for m in _MEAN_PLACES],
-    )
+    monthly = clean.withColumn("sales_month", month_start(F.col("sale_date")))
+    partial = health_sums(monthly, [*EXCEPTION_KEYS, "sales_month"])
     checkpoint_root(clean.sparkSession)
     partial = partial.checkpoint()
 
-    flag = exception_flag(F.col("stock") / F.col("rows"), *[_mean(m) for m in _MEAN_PLACES])
-    attention = F.when(~performance_tier(_mean("sell_through_rate")).isin(*ok_tiers), F.col("store_id"))
+    attention = F.when(~performance_tier(mean_of("sell_through_rate")).isin(*ok_tiers), F.col("store_id"))
     counts = [F.count_if(F.col("flag") == label).alias(name) for name, label in _FLAG_COUNTS.items()]
-    parts = [_sliced(_merged(partial, SLICERS), "sales_month", used, F.sum("units").alias("units"), F.sum("stock").alias("stock")) for used in (True, False)]
-    for groups, used in ((partial, True), (_merged(partial, EXCEPTION_KEYS), False)):
+    parts = [_sliced(merged_sums(partial, SLICERS), "sales_month", used, F.sum("units").alias("units"), F.sum("stock").alias("stock")) for used in (True, False)]
+    for groups, used in ((partial, True), (merged_sums(partial, EXCEPTION_KEYS), False)):
         keys = SLICERS if used else SLICERS[:2]
-        flagged = groups.withColumn("flag", flag).groupBy(*keys).agg(*counts)
+        flagged = groups.withColumn("flag", flag_of_sums()).groupBy(*keys).agg(*counts)
         parts.append(_sliced(flagged, "sales_month", used, *[F.sum(c).alias(c) for c in _FLAG_COUNTS]))
     for used in (True, False):
         keys = SLICERS if used else ["region", "sales_month"]
-        stores = _merged(partial, ["store_id", *keys]).select(*keys, attention.alias("attention"))
+        stores = merged_sums(partial, ["store_id", *keys]).select(*keys, attention.alias("attention"))
         parts.append(_sliced(stores, "category", used, F.count_distinct("attention").alias("stores_need_attention")))
 
     every = parts[0]

@@ -104,8 +104,13 @@ class Lake:
         """The newest version of a table if it was published with the mark ``origin``, else None.
 
         The rows are those of the version that was looked at, whatever is published afterwards."""
+        table, mark = self.newest(layer, name)
+        return table if mark == origin else None
+
+    def newest(self, layer: str, name: str) -> tuple[DataFrame | None, str]:
+        """The newest version of a table and the mark it was published with; (None, "") without one."""
         path = self._current(layer, name)
-        return self.spark.read.parquet(path) if path and path.endswith(f"_{origin}") else None
+        return (self.spark.read.parquet(path), path.rsplit("_", 1)[1]) if path else (None, "")
 
     def publish(
         self,

@@ -39,9 +39,15 @@ def quantised(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(np.float32), step, error + 1.5 * error**2 + 1e-6
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; each is first brought near 1 by a power of two, so that no square overflows."""
+    near = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1))[1][:, None])
+    return near / np.linalg.norm(near, axis=1)[:, None]
+
+
 def _tile_links(left: np.ndarray, right: np.ndarray, same: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Places of the rows of `left` and `right` whose cosine reaches the threshold; `same`: each pair once."""
-    left, right = (v / np.linalg.norm(v, axis=1)[:, None] for v in (left, right))
+    left, right = _units(left), _units(right)
     (a, step_a, slack_a), (b, step_b, slack_b) = quantised(left), quantised(right)
     found = [np.zeros((2, 0), np.int64)]
     for start in range(0, len(a), _ROWS):

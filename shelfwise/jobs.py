@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise import config
 from shelfwise.operators import (
     approx,
+    assortment,
     cleaning,
     deliveries,
     forecasting,
@@ -24,6 +25,7 @@ from shelfwise.operators import (
     quality,
     reports,
     slicers,
+    stock,
     transfers,
 )
 from shelfwise.plans import current, refresh, views
@@ -36,6 +38,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_inventory(read_feed(spark, data_dir))
 
 
+def _latest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows of the latest delivery of each store, product and day."""
+    return cleaning.clean_inventory(deliveries.latest_per_key(read_feed(spark, data_dir)))
+
+
 def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.store_kpi(_clean(spark, data_dir))
 
@@ -375,8 +382,19 @@ def dashboard_slicer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units to move between stores, from the latest delivered figures."""
-    latest = deliveries.latest_per_key(read_feed(spark, data_dir))
-    return transfers.stock_transfers(cleaning.clean_inventory(latest))
+    return transfers.stock_transfers(_latest_clean(spark, data_dir))
+
+
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stockout_losses(_latest_clean(spark, data_dir))
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.replenishment(_latest_clean(spark, data_dir))
+
+
+def assortment_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assortment.assortment_abc(_clean(spark, data_dir))
 
 
 def price_response_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

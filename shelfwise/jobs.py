@@ -165,6 +165,18 @@ def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.publish(parsed.where(F.col("reason").isNull()).drop("reason"), RAW, "landed_inventory")
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the invalid landing lines that plain corrections save.  The others stay in
+    ``bronze.quarantined_lines``."""
+    lake = Lake(spark)
+    lines = read_table(spark, data_dir, "feed_lines")
+    headers = landing.file_headers(lines)
+    recovered = lake.publish(landing.recovered_lines(lines, headers), RAW, "recovered_lines")
+    invalid = landing.parse_lines(lines, headers).where("reason IS NOT NULL").select("source_file", "line_no", "reason")
+    lake.publish(invalid.join(recovered, ["source_file", "line_no"], "left_anti"), RAW, "quarantined_lines")
+    return recovered
+
+
 def feed_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.schema_check(read_table(spark, data_dir, "feed_lines"))
 

@@ -26,6 +26,7 @@ from shelfwise.operators import (
     reports,
     slicers,
     stock,
+    stores,
     transfers,
 )
 from shelfwise.plans import current, refresh, views
@@ -272,6 +273,11 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_summary(_trends(spark, data_dir))
 
 
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the store dimension and return it."""
+    return Lake(spark).publish(stores.store_history(_clean(spark, data_dir)), CLEAN, "store_history")
+
+
 def store_region_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_region_changes(_clean(spark, data_dir))
 

@@ -52,6 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside a folder, wherever it is stored; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()]
+
+
 class Lake:
     """Publishes and reads the layered tables under ``root``."""
 
@@ -62,27 +71,17 @@ class Lake:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _files(self, path: str):
-        """Hadoop's path and file system for a folder, wherever it is stored."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return folder, folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-
-    def _folders(self, path: str) -> list[str]:
-        folder, files = self._files(path)
-        if not files.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()]
-
     def _versions(self, layer: str, name: str) -> list[tuple[int, str, bool]]:
         """(number, folder, whether it is complete) of every version in storage, oldest first.
 
         Folders without a number are older than those with one, in the order of their names."""
         found = []
-        for folder in self._folders(self.table_path(layer, name)):
+        for folder in subfolders(self.spark, self.table_path(layer, name)):
             if folder.startswith("v="):
                 number = re.match(r"v=(\d+)_", folder)
                 path = f"{self.table_path(layer, name)}/{folder}"
-                success, files = self._files(f"{path}/_SUCCESS")
+                success = self.spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+                files = success.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
                 found.append((int(number[1]) if number else 0, path, files.exists(success)))
         return sorted(found)
 
@@ -157,7 +156,7 @@ class Lake:
         return {
             folder.removeprefix(f"{_PART}="): f"{path}/{folder}"
             for path in versions[first:]
-            for folder in self._folders(path)
+            for folder in subfolders(self.spark, path)
             if folder.startswith(f"{_PART}=")
         }
 
@@ -216,6 +215,6 @@ class Lake:
 
         Tables stored in parts are left to ``scan_parts``."""
         for layer in (RAW, CLEAN, KPI):
-            for name in self._folders(f"{self.root}/{layer}"):
+            for name in subfolders(self.spark, f"{self.root}/{layer}"):
                 if self.exists(layer, name) and not self.part_folders(layer, name):
                     self.scan(layer, name)

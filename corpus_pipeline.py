@@ -23,9 +23,10 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lines that an earlier document has go; `n_chars` follows the text."""
-    return without_shared_lines(docs).selectExpr(
-        *(f"CAST(length(text) AS BIGINT) AS {c}" if c == "n_chars" else f"`{c}`" for c in docs.columns)
+    """Lines that an earlier document has go; `n_chars` follows the text, all other columns stay as they are."""
+    own = {c: f"_own_{c}" for c in ("dropped", "n_lines", "n_dropped") if c in docs.columns}
+    return without_shared_lines(docs.withColumnsRenamed(own)).selectExpr(
+        *("CAST(length(text) AS BIGINT) AS n_chars" if c == "n_chars" else f"`{own.get(c, c)}` AS `{c}`" for c in docs.columns)
     )
 
 

@@ -10,9 +10,11 @@
    and the share of them that both have estimates the similarity. Pairs far below are dropped.
 4. The rest are compared on the full sets of their texts.
 
-A large group of near copies isn't compared pair by pair: all members of a list are first compared
-with one of them, then the ones apart from it with a few others, and at last only pairs that are
-still in different components.
+A large group of near copies isn't compared pair by pair. All members of a list are first compared
+with its most central one, then the ones apart from it with a few others. Of what is still in different
+components, short lists are compared pair by pair. Members of longer ones must share one of the rarest
+shingles of their full sets: similar sets can differ in few shingles only, so a text with more shingles of
+its own than that has no partner left, however many others share a licence or a template with it.
 
 The sketches of two sets at the threshold share fewer values than OVERLAP asks for about once in a
 hundred million pairs.
@@ -20,6 +22,7 @@ hundred million pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,9 +35,12 @@ from shelfwise.llm.storage import likely_rows, rows_without, written
 from shelfwise.llm.text import mixed, owners, span_hashes, text_blocks, words
 
 SKETCH = 48
+BLOCK = 1 << 18  # bytes of text that a task splits at a time
 OVERLAP = 5 / 12
 ESTIMATE = 0.45
 HUBS = (1, 3)
+SHORT_LIST = 8
+_BAND = math.log(1.01)  # sizes of sets are told apart in steps of 1%
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -63,7 +69,7 @@ def shingle_sketches(documents: DataFrame, width: int) -> DataFrame:
     """One row for each document: n_shingles, two digests of the whole set, and its sketch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, limit=BLOCK):
             sets = _sets(data, offsets, width)
             sums = np.array([[s.sum(), (s * (s >> np.uint64(7) | np.uint64(1))).sum()] for s in sets], np.uint64)
             columns = [
@@ -79,7 +85,9 @@ def shingle_sketches(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _rare_values(classes: DataFrame) -> DataFrame:
-    """Inverted lists (value, id): each class with the rarest of its retained values.
+    """Inverted lists (value, id, own): each class with the rarest of its retained values.
+
+    `own` is the number of its retained values that no other class has.
 
     Sets whose sketches share OVERLAP of their values share at least one of these.
     """
@@ -91,9 +99,73 @@ def _rare_values(classes: DataFrame) -> DataFrame:
     return (
         postings.join(frequency, "value")
         .join(classes, "id")
-        .withColumn("place", unique + place)
+        .withColumn("own", unique)
+        .withColumn("place", F.col("own") + place)
         .where(F.col("place") <= size - F.greatest(F.lit(1), F.floor(size * OVERLAP)) + 1)
-        .select("value", "id")
+        .select("value", "id", "own")
+    )
+
+
+def _open(lists: DataFrame, keys: list[str]) -> DataFrame:
+    """The lists that hold several components, with `main`, the smallest of these, and the number of entries."""
+    counts = lists.groupBy(*keys).agg(
+        F.min("component_id").alias("main"), F.max("component_id").alias("last"), F.count("*").alias("entries")
+    )
+    return lists.join(counts.where("main != last").drop("last"), keys)
+
+
+def _across(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one list and different components.
+
+    `lists` has value, band, partner, id and component_id. An entry meets those of the band that it names as
+    its partner and that name its own.
+    """
+    keys = ["value", "low", "high"]
+    both = lists.withColumn("low", F.least("band", "partner")).withColumn("high", F.greatest("band", "partner"))
+    apart = written(_open(both, keys).select("value", "band", "partner", "id", "component_id", "main"))
+    others = apart.where("component_id != main").select(
+        "value", F.col("partner").alias("band"), F.col("band").alias("partner"), F.col("id").alias("x"), F.col("component_id").alias("cx")
+    )
+    return (
+        apart.join(others, ["value", "band", "partner"])
+        .where("component_id != cx AND (component_id = main OR id < x)")
+        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
+    )
+
+
+def _rare_shingles(classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Inverted lists of full sets: (value, band, partner, id, component_id), from classes of id and component_id.
+
+    Two sets of s and t shingles are similar only if they share percent * (s + t) / (100 + percent). With
+    all shingles in one order, rarest first, such sets share one of the first s - that + 1. How many these are
+    depends on the partner's size, so there is an entry for each band of sizes that a partner can have.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches, limit=BLOCK):
+            sets = [pa.array(s.view(np.int64)) for s in _sets(data, offsets, width)]
+            lengths = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+            values = pa.ListArray.from_arrays(lengths, pa.concat_arrays(sets))
+            yield pa.RecordBatch.from_arrays([rows.column(0), values], ["id", "shingles"])
+
+    texts = likely_rows(documents.select("doc_id", "text"), classes.select("id"), "doc_id")
+    sets = texts.mapInArrow(shingles, "id long, shingles array<long>").join(classes, "id")
+    postings = written(sets.select("id", "component_id", F.size("shingles").alias("size"), F.explode("shingles").alias("value")))
+    frequency = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = F.count("*").over(Window.partitionBy("id"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "value"))
+    ranked = postings.join(frequency, "value").withColumn("place", F.col("size") - shared + place)
+    band = lambda size: F.floor(F.log(size) / _BAND).cast("int")
+    partner = F.sequence(band(F.col("size") * percent / 100) - 1, band(F.col("size") * 100 / percent) + 1)
+    least = F.greatest(F.floor(F.exp(F.col("partner") * _BAND) * (1 - 1e-9)), F.ceil(F.col("size") * percent / 100))
+    needed = F.ceil(percent * (F.col("size") + least) / (100 + percent) - 1e-6)
+    first = written(ranked.where(f"place <= size - ceil(size * {percent} / 100) + 1"))
+    return (
+        _open(first, ["value"])
+        .withColumn("band", band(F.col("size")))
+        .withColumn("partner", F.explode(partner))
+        .where(F.col("place") <= F.col("size") - needed + 1)
+        .select("value", "band", "partner", "id", "component_id")
     )
 
 
@@ -118,7 +190,7 @@ def _links(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: in
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
                 left, right = (
-                    [s for _, *block in text_blocks([rows], side) for s in _sets(*block, width)] for side in ("ta", "tb")
+                    [s for _, *block in text_blocks([rows], side, BLOCK) for s in _sets(*block, width)] for side in ("ta", "tb")
                 )
                 both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
                 same = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(both, left, right, strict=True)]
@@ -156,7 +228,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     groups = documents.sparkSession.createDataFrame([], "id long, component_id long")
     grouped = lists.withColumn("component_id", F.col("id"))
     for turn, count in enumerate(HUBS):
-        order = [F.xxhash64("id", F.lit(i)) if turn else F.col("id") for i in range(count)]
+        order = [F.xxhash64("id", F.lit(i)) if turn else F.struct("own", "id") for i in range(count)]
         chosen = F.array_distinct(F.array(*(F.min_by(F.struct("id", "component_id"), by) for by in order)))
         hubs = grouped.groupBy("value").agg(chosen.alias("hubs"))
         near_hub = (
@@ -170,14 +242,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
                 lists.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
             )
 
-    main = grouped.groupBy("value").agg(F.min("component_id").alias("main"), F.max("component_id").alias("last"))
-    apart = written(grouped.join(main.where("main != last"), "value").select("value", "id", "component_id", "main"))
-    others = apart.where("component_id != main").select("value", F.col("id").alias("x"), F.col("component_id").alias("cx"))
-    open_pairs = (
-        apart.join(others, "value")
-        .where("component_id != cx AND (component_id = main OR id < x)")
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-    )
+    open_lists = written(_open(grouped, ["value"]).select("value", "id", "component_id", "entries"))
+    in_long = written(open_lists.where(F.col("entries") > SHORT_LIST).select("id", "component_id").distinct())
+    long_pairs = _across(_rare_shingles(in_long, documents, width, percent))
+    short = open_lists.where(F.col("entries") <= SHORT_LIST).withColumns({"band": F.lit(0), "partner": F.lit(0)})
+    open_pairs = _across(short).unionByName(long_pairs)
     more = written(_links(open_pairs, classes, documents, width, percent))
     if more.count():
         groups = _merged(groups, more)

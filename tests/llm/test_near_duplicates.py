@@ -44,7 +44,7 @@ def found(table):
 def edited(rng, words, edits):
     words = list(words)
     for _ in range(edits):
-        words[rng.randrange(len(words))] = f"edit{rng.randrange(10**6)}"
+        words[rng.randrange(len(words))] = rng.choice(["", f"edit{rng.randrange(10**6)}"])
     return " ".join(words)
 
 

@@ -7,12 +7,15 @@ for each store and product, however many rows were delivered.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import config
 from shelfwise.functions.dates import week_start
+from shelfwise.sources.tables import checkpoint_root
 
 _PAIR = ["store_id", "product_id"]
 
@@ -57,37 +60,37 @@ def replenishment(clean: DataFrame, cover_weeks: int = 4, service_level: Decimal
     The target covers the demand of ``cover_weeks`` weeks in at least ``service_level`` of all such
     periods since the product was first seen in the store, weeks without rows included.  Stock on the
     shelf and units on order, as of the latest day with rows, count against it."""
-    last_week = F.lit(clean.agg(F.max(week_start(F.col("sale_date"))).alias("w")).first()["w"]).cast("date")
-    weekly = clean.groupBy(*_PAIR, week_start(F.col("sale_date")).alias("week")).agg(
-        F.greatest(F.sum("units_sold"), F.lit(0)).alias("demand")
+    # All of a pair's rows go to one task once; the sums per day, per week and per pair follow there.
+    rows = clean.select(*_PAIR, "sale_date", "units_sold", "inventory_level", "units_ordered").repartition(*_PAIR)
+    days = rows.groupBy(*_PAIR, "sale_date").agg(
+        F.sum("units_sold").alias("units"), F.min("inventory_level").alias("stock"), F.max("units_ordered").alias("ordered")
     )
-    first = weekly.groupBy(*_PAIR).agg(F.min("week").alias("first_week"))
-    weeks = first.select(*_PAIR, "first_week", F.explode(F.sequence("first_week", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    same = [weeks[c].eqNullSafe(weekly[c]) for c in (*_PAIR, "week")]
-    in_order = Window.partitionBy(*_PAIR).orderBy("week")
-    periods = weeks.join(weekly, same, "left").select(
-        *[weeks[c] for c in (*_PAIR, "week")],
-        F.coalesce("demand", F.lit(0)).alias("demand"),
-    ).select(
-        *_PAIR,
-        F.sum("demand").over(in_order.rowsBetween(1 - cover_weeks, 0)).alias("units"),
-        F.row_number().over(in_order).alias("weeks"),
-        F.count(F.lit(1)).over(Window.partitionBy(*_PAIR)).alias("all_weeks"),
-    ).where(F.col("weeks") >= F.least(F.lit(cover_weeks), F.col("all_weeks")))
-    # A pair has as many periods as the calendar has weeks, so its list stays short.
-    ordered = F.sort_array(F.collect_list("units"))
-    enough = F.ceil(F.size("ordered") * F.lit(service_level)).cast("int")
-    targets = periods.groupBy(*_PAIR).agg(ordered.alias("ordered")).select(
-        *_PAIR, F.element_at("ordered", F.greatest(enough, F.lit(1))).alias("target_units")
-    )
-    latest = F.col("sale_date") == F.max("sale_date").over(Window.partitionBy(*_PAIR))
-    level = lambda c: F.greatest(F.coalesce(c, F.lit(0)).cast("bigint"), F.lit(0))
-    now = clean.select(*_PAIR, "inventory_level", "units_ordered", latest.alias("latest")).where("latest").groupBy(*_PAIR).agg(
-        level(F.min("inventory_level")).alias("stock_units"), level(F.max("units_ordered")).alias("on_order_units")
+    weeks = days.groupBy(*_PAIR, week_start(F.col("sale_date")).alias("week")).agg(
+        F.greatest(F.sum("units"), F.lit(0)).alias("demand"),
+        *[F.max_by(c, "sale_date").alias(c) for c in ("stock", "ordered")],
     )
-    return (
-        targets.alias("t")
-        .join(now.alias("n"), F.expr("t.store_id <=> n.store_id AND t.product_id <=> n.product_id"))
-        .select("t.store_id", "t.product_id", "target_units", "stock_units", "on_order_units")
-        .withColumn("order_units", F.greatest(F.expr("target_units - stock_units - on_order_units"), F.lit(0)))
+    level = lambda c: F.greatest(F.coalesce(F.max_by(c, "week"), F.lit(0)).cast("bigint"), F.lit(0))
+    # A pair has at most one entry for each week of the calendar, so its history stays short.
+    pairs = weeks.groupBy(*_PAIR).agg(
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.map_from_entries(F.collect_list(F.struct("week", "demand"))).alias("sold"),
+        level("stock").alias("stock_units"),
+        level("ordered").alias("on_order_units"),
     )
+    checkpoint_root(clean.sparkSession)
+    pairs = pairs.checkpoint()  # the last week of all pairs is needed before any target
+    last_week = F.lit(pairs.agg(F.max("last_week")).first()[0]).cast("date")
+    calendar = F.sequence("first_week", last_week, F.expr("INTERVAL 7 DAYS"))
+    demand = pairs.withColumn("demand", F.transform(calendar, lambda week: F.coalesce(F.try_element_at("sold", week), F.lit(0))))
+    # A period is named by the place of its last week; weeks before the first one count nothing.
+    units = lambda end: reduce(add, [F.coalesce(F.get("demand", end - back), F.lit(0)) for back in range(cover_weeks)])
+    ends = F.sequence(F.least(F.lit(cover_weeks), F.size("demand")) - 1, F.size("demand") - 1)
+    ordered = demand.withColumn("ordered", F.sort_array(F.transform(ends, units)))
+    enough = F.ceil(F.size("ordered") * F.lit(service_level)).cast("int")
+    return ordered.select(
+        *_PAIR,
+        F.element_at("ordered", F.greatest(enough, F.lit(1))).alias("target_units"),
+        "stock_units",
+        "on_order_units",
+    ).withColumn("order_units", F.greatest(F.expr("target_units - stock_units - on_order_units"), F.lit(0)))

@@ -115,3 +115,11 @@ def test_jobs_and_empty_feeds(spark, small_dir):
         assert operator(none).count() == 0
     for job in (jobs.stockout_losses, jobs.replenishment_plan, jobs.assortment_abc):
         assert job(spark, small_dir).count() > 0
+
+
+def test_replenishment_keeps_no_row_per_week_without_sales(spark):
+    # Made up: one pair sold something in the first week, the other one years later.
+    rows = [{"Product_ID": p, "Date": d, "Units_Sold": 5} for p, d in (("p1", dt.date(2020, 1, 6)), ("p2", dt.date(2024, 1, 1)))]
+    orders = replenishment(clean_inventory(feed_df(spark, rows)))
+    assert {r["product_id"]: r["target_units"] for r in orders.collect()} == {"p1": 0, "p2": 5}
+    assert "Generate" not in orders._jdf.queryExecution().executedPlan().toString()

@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from shelfwise.llm.storage import likely_rows, rows_without, written
-from shelfwise.llm.text import byte_values, owners, span_hashes, text_blocks
+from shelfwise.llm.text import byte_values, gram_hashes, span_hashes, text_blocks
 
 LENGTH = 100
 GRAM = 20
 SHALLOW = 16
-BIN_ROWS = 30_000
+BIN_ROWS = 3_000  # their text, and what is computed for each byte of it, stays in the processor's cache
+CACHED = 1 << 16  # bytes of text
 FREQUENT = 10_000
 _VALUES = byte_values(3, lower=False)
 _PLACE_BITS = 30
@@ -43,11 +44,25 @@ _MAP_BITS = 27
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: document, first and last window start, the anchor's place and hash."""
+    """Runs of windows with one anchor: document, first and last window start, the anchor's place and hash.
+
+    A few texts are searched at a time, so that what is computed for every byte stays in the processor's cache.
+    """
+    parts, start = [_segments_of_few(data[:0], offsets)], 0
+    while start < len(offsets) - 1:
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CACHED, "right")) - 1)
+        begin = offsets[start]
+        found = _segments_of_few(data[begin : offsets[end]], offsets[start : end + 1] - begin)
+        parts.append((found[0] + start, *(x + begin for x in found[1:4]), found[4]))
+        start = end
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _segments_of_few(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return tuple(np.zeros(0, kind) for kind in (int, int, int, int, np.uint64))
-    places = np.arange(len(data) - GRAM + 1)
-    grams = span_hashes(data, places, places + GRAM, _VALUES)
+    grams = gram_hashes(data, GRAM, _VALUES)
+    places = np.arange(len(grams))
     low = np.uint64((1 << _PLACE_BITS) - 1)
     least, width = (grams & ~low) | places.astype(np.uint64), 1
     while width < LENGTH - GRAM + 1:  # the smallest of ever more neighbours; of equal ones the first
@@ -55,10 +70,11 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[:-step], least[step:])
         width += step
     anchor = (least & low).astype(np.int64)
-    docs = owners(offsets, np.arange(len(anchor)))
-    starts = np.flatnonzero(offsets[docs + 1] - np.arange(len(anchor)) >= LENGTH)
+    sizes = np.diff(offsets)
+    docs = np.repeat(np.arange(len(sizes)), sizes)[: len(anchor)]
+    starts = np.flatnonzero(np.repeat(offsets[1:], sizes)[: len(anchor)] - places[: len(anchor)] >= LENGTH)
     if not len(starts):
-        return _segments(data[:0], offsets)
+        return _segments_of_few(data[:0], offsets)
     new = np.ones(len(starts), bool)
     new[1:] = (np.diff(starts) > 1) | (np.diff(anchor[starts]) != 0)
     first, last = starts[new], starts[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]

@@ -86,6 +86,17 @@ def span_hashes(
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_hashes(data: np.ndarray, size: int, values: np.ndarray = LOWER_VALUES) -> np.ndarray:
+    """The hash that `span_hashes` gives, for the span of `size` bytes from each place on."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
+    hashes = sums[size:] - sums[: len(sums) - size]
+    hashes *= down[: len(hashes)]
+    hashes += np.uint64(size)
+    return mixed(hashes)
+
+
 def runs(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of bytes of one non-zero kind that stay in one document."""
     if not len(data):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import repeated_passages
 from shelfwise.llm.repeated_passages import equal_suffixes, repeated_passage_removal, without_repeated_passages
+from shelfwise.llm.text import gram_hashes, span_hashes
 
 
 def plain(texts, length=100):
@@ -39,6 +40,13 @@ def test_suffix_classes():
     assert len(set(zip(classes.tolist(), strings, strict=True))) == len(set(classes.tolist())) == len(set(strings))
 
 
+def test_hashes_from_each_place_on():
+    data = np.random.default_rng(1).integers(0, 256, 500).astype(np.uint8)
+    places = np.arange(481)
+    assert (gram_hashes(data, 20) == span_hashes(data, places, places + 20)).all()
+    assert len(gram_hashes(data[:20], 20)) == 1
+
+
 @pytest.mark.parametrize("frequent", [10_000, 3])
 def test_equals_plain_version(spark, monkeypatch, frequent):
     monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)

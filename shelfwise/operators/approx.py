@@ -1,6 +1,6 @@
 """Approximate and sketch-based statistics.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
+These use Spark's mergeable sketches (HyperLogLog for distinct counts,
 Greenwald-Khanna summaries for quantiles), which aggregate map-side and merge
 small fixed-size states in the shuffle, so their cost does not depend on how
 many values a group holds.
@@ -8,6 +8,8 @@ many values a group holds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,16 @@ from shelfwise.functions.dates import month_start
 
 
 def approx_products_per_store_month(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products per (store, region, month) with the exact row count."""
+    """Estimated distinct products per (store, region, month) with the exact row count.
+
+    The sketches grow with the products they have seen, up to the size that ``rsd`` asks for, so the many
+    store-months with few products take little memory in a task and little room in the shuffle."""
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Hashed, since sketches pass over empty strings.
+    product = F.when(F.col("product_id").isNotNull(), F.xxhash64("product_id"))
     return clean.groupBy("store_id", "region", month_start(F.col("sale_date")).alias("sales_month")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("product_id", rsd).alias("products_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(product, registers)).alias("products_est"),
     )
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import rows_without, written
+from shelfwise.llm.storage import rows_without, small_batches, written
 from shelfwise.llm.terms import distinct, hashed_terms
 from shelfwise.llm.text import mixed, text_blocks
 
@@ -34,6 +34,7 @@ REWORDED = 0.5
 ANSWER_WORDS = 3
 TELLING_WORDS = 8
 RUN = 6
+BLOCK = 1 << 18  # bytes of text that a task compares at a time
 _CELL = 16
 _SHIFT = 2  # terms are counted in 2**18 groups
 _GROUPS = 1 << 18
@@ -44,7 +45,7 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(_GROUPS + 1, np.int64)
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, limit=BLOCK):
             docs, terms = hashed_terms(data, offsets, False)
             totals[:-1] += np.bincount(distinct(docs, terms >> _SHIFT)[1], minlength=_GROUPS)
             totals[-1] += rows.num_rows
@@ -52,7 +53,8 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(totals[seen])], ["term", "n"])
 
     counts = documents.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    found = counts.toArrow()
+    with small_batches(documents.sparkSession):
+        found = counts.toArrow()
     totals = np.zeros(_GROUPS + 1)
     totals[found["term"].to_numpy()] = found["n"].to_numpy()
     return np.log((totals[-1] + 1) / (totals[:-1] + 1)) + 0.01
@@ -227,7 +229,7 @@ def _find(documents: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFr
         place[vocabulary] = np.arange(len(vocabulary))
         # A share of COSINE takes at least this length for each unit of the lighter passage, whatever the direction.
         reach = COSINE / np.sqrt((latent**2).sum(0).max(initial=1e-9))
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, limit=BLOCK):
             docs, terms = hashed_terms(data, offsets, False)
             starts, cell_docs = _cells(docs, rows.num_rows)
             found: dict[tuple[int, int], float] = {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import week_start
+from shelfwise.sources.tables import checkpoint_root
 
 
 def smoothed_weekly_demand(clean: DataFrame, alpha: float = 0.3) -> DataFrame:
@@ -52,12 +54,16 @@ def smoothed_weekly_demand(clean: DataFrame, alpha: float = 0.3) -> DataFrame:
 _NUMERIC_FEATURES = ["units_ordered", "demand_forecast", "inventory_level", "is_promotion", "discount", "price", "competitor_price"]
 
 
-def _features(rows: DataFrame, store_means: DataFrame, overall_mean: float) -> DataFrame:
-    """Numeric features with NULLs as 0 plus a presence flag, and the
-    store-product training mean of daily units (target encoding)."""
-    out = rows.join(store_means, ["store_id", "product_id"], "left").withColumn(
+def _with_means(rows: DataFrame, store_means: DataFrame, overall_mean: float) -> DataFrame:
+    """Rows with the store-product training mean of daily units (target encoding)."""
+    return rows.join(store_means.select("store_id", "product_id", "sp_mean"), ["store_id", "product_id"], "left").withColumn(
         "sp_mean", F.coalesce(F.col("sp_mean"), F.lit(overall_mean))
     )
+
+
+def _features(rows: DataFrame) -> DataFrame:
+    """Numeric features with NULLs as 0 plus a presence flag."""
+    out = rows
     for c in _NUMERIC_FEATURES:
         out = out.withColumn(f"f_{c}", F.coalesce(F.col(c).cast("double"), F.lit(0.0))).withColumn(
             f"has_{c}", F.col(c).isNotNull().cast("double")
@@ -74,8 +80,13 @@ def demand_forecast_model(clean: DataFrame, holdout_days: int = 56) -> DataFrame
     the order, forecast, stock, promotion and price columns plus the
     store-product's training mean of daily units; row predictions are summed
     per (store, product, date) and floored at 0.  Without any day before the
-    window there is nothing to learn from, and every prediction is 0."""
-    keyed = clean.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    window there is nothing to learn from, and every prediction is 0.
+
+    Fitting reads its rows several times.  They are joined with their means once and kept on the
+    executors' disks meanwhile, with no other columns than the model needs."""
+    keyed = clean.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "store_id", "product_id", "sale_date", "units_sold", *_NUMERIC_FEATURES
+    )
     latest = clean.agg(F.max("sale_date").alias("d")).first()["d"]
     if latest is None:
         latest = _dt.date(1970, 1, 1)
@@ -84,22 +95,32 @@ def demand_forecast_model(clean: DataFrame, holdout_days: int = 56) -> DataFrame
     holdout = keyed.where(F.col("sale_date") >= cutoff)
 
     daily = train.groupBy("store_id", "product_id", "sale_date").agg(F.sum("units_sold").alias("units"))
-    store_means = daily.groupBy("store_id", "product_id").agg(F.avg("units").alias("sp_mean"))
-    overall = daily.agg(F.avg("units").alias("m")).first()["m"]
+    store_means = daily.groupBy("store_id", "product_id").agg(
+        F.avg("units").alias("sp_mean"), F.sum("units").alias("units"), F.count("units").alias("days")
+    )
+    checkpoint_root(clean.sparkSession)
+    store_means = store_means.checkpoint()
+    overall = store_means.agg((F.sum("units").cast("double") / F.nullif(F.sum("days"), F.lit(0))).alias("m")).first()["m"]
     if overall is None:
         return holdout.groupBy("store_id", "product_id", "sale_date").agg(
             F.sum("units_sold").alias("actual_units"), F.lit(0.0).alias("predicted_units")
         )
 
     cols = ["sp_mean"] + [f"f_{c}" for c in _NUMERIC_FEATURES] + [f"has_{c}" for c in _NUMERIC_FEATURES]
-    model = Pipeline(
+    learner = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=50),
         ]
-    ).fit(_features(train, store_means, overall).withColumn("label", F.col("units_sold").cast("double")))
-
-    scored = model.transform(_features(holdout, store_means, overall))
+    )
+    learned = _with_means(train, store_means, overall).select("sp_mean", "units_sold", *_NUMERIC_FEATURES)
+    learned.persist(StorageLevel.DISK_ONLY)
+    try:
+        model = learner.fit(_features(learned).withColumn("label", F.col("units_sold").cast("double")))
+    finally:
+        learned.unpersist()
+
+    scored = model.transform(_features(_with_means(holdout, store_means, overall)))
     return scored.groupBy("store_id", "product_id", "sale_date").agg(
         F.sum("units_sold").alias("actual_units"),
         F.greatest(F.sum("prediction"), F.lit(0.0)).alias("predicted_units"),
